@@ -42,7 +42,13 @@ def stream_landed(spark: SparkSession, base_dir: str, name: str, max_files_per_t
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory():
+        df = reader.parquet(path)
+    else:
+        # A table landed as a single file: watch its folder for that name.
+        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     schema = SCHEMAS[name]
     return df.select(
         *[
