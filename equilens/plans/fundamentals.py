@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,19 @@ from ..operators import statements as stm
 from ..operators.scoring import SIGNALS, piotroski_f_score
 from ..operators.series import with_positions
 from ..session import table_store
-from ..sources import STATEMENT_TABLES, read_landed
+from ..sources import STATEMENT_TABLES, read_landed, table_path
+
+
+def _code_digest() -> str:
+    """Digest of this library's source, so stored results of older code are not reused."""
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.read_bytes())
+    return h.hexdigest()
+
+
+_CODE = _code_digest()
 
 
 def _run_key(data_dir: str, *parts) -> str:
@@ -34,6 +47,25 @@ def _run_key(data_dir: str, *parts) -> str:
     return digest[:16]
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """Names results by their inputs: the code version and the size and
+    modification time of every input file, read from file-system metadata."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    parts = [_CODE]
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return _run_key(data_dir, *parts)
+
+
+FUNDAMENTAL_INPUTS = ["share_prices", "cashflow_ttm", "income_ttm", "balance_ttm", "companies", "industries"]
+
+
 # -- inputs ------------------------------------------------------------------
 
 def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +112,7 @@ def saved_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped part way rebuilds it."""
     store = table_store(spark, "checkpoints")
     return store.read_or_build(
-        f"panel_{_run_key(data_dir)}",
+        f"panel_{input_fingerprint(spark, data_dir, FUNDAMENTAL_INPUTS)}",
         lambda: build_panel(spark, data_dir),
         cluster_by=["ticker", "date"],
         sort_within=["ticker", "date"],
@@ -88,7 +120,19 @@ def saved_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    return pnl.with_returns(build_panel(spark, data_dir) if panel is None else panel)
+    return pnl.with_returns(saved_panel(spark, data_dir) if panel is None else panel)
+
+
+def saved_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparables of every stock from their saved copy, built and saved
+    (from the saved panel) when no complete copy exists."""
+    store = table_store(spark, "checkpoints")
+    return store.read_or_build(
+        f"comparables_{input_fingerprint(spark, data_dir, FUNDAMENTAL_INPUTS)}",
+        lambda: comparables_table(spark, data_dir, panel=saved_panel(spark, data_dir)),
+        cluster_by=["ticker", "date"],
+        sort_within=["ticker", "date"],
+    )
 
 
 def comparables_table(
@@ -148,23 +192,23 @@ def unmatched_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_daily_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_panel(spark, data_dir)
+    return saved_panel(spark, data_dir)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pnl.daily_returns(build_panel(spark, data_dir))
+    return pnl.daily_returns(saved_panel(spark, data_dir))
 
 
 def market_cap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pnl.market_cap_daily(build_panel(spark, data_dir))
+    return pnl.market_cap_daily(saved_panel(spark, data_dir))
 
 
 def enterprise_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pnl.enterprise_value_daily(build_panel(spark, data_dir))
+    return pnl.enterprise_value_daily(saved_panel(spark, data_dir))
 
 
 def stock_valuation_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pnl.stock_valuation_ratios(build_panel(spark, data_dir))
+    return pnl.stock_valuation_ratios(saved_panel(spark, data_dir))
 
 
 def pe_vs_sector_from(panel: DataFrame) -> DataFrame:
@@ -187,7 +231,7 @@ def pe_vs_sector_from(panel: DataFrame) -> DataFrame:
 
 
 def pe_vs_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pe_vs_sector_from(build_panel(spark, data_dir))
+    return pe_vs_sector_from(saved_panel(spark, data_dir))
 
 
 def cheaper_than_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +242,7 @@ def cheaper_than_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_f_score_screen(spark: SparkSession, data_dir: str, min_score: int = 8) -> DataFrame:
-    panel = build_panel(spark, data_dir)
+    panel = saved_panel(spark, data_dir)
     pe = pe_vs_sector_from(panel).select("ticker", "date", "pe_ratio")
     return (
         panel.filter(F.col("f_score") >= min_score)
@@ -222,7 +266,7 @@ def panel_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_peer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prs.distinct_peer_keys(build_panel(spark, data_dir))
+    return prs.distinct_peer_keys(saved_panel(spark, data_dir))
 
 
 def _aggregates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -252,11 +296,12 @@ def weight_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_comparables(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
-    return comparables_table(spark, data_dir, tickers)
+    comp = saved_comparables(spark, data_dir)
+    return comp if tickers is None else comp.filter(F.col("ticker").isin(*tickers))
 
 
 def rounded_peer_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    comp = comparables_table(spark, data_dir)
+    comp = saved_comparables(spark, data_dir)
     return comp.select(
         "ticker",
         "date",
@@ -314,7 +359,7 @@ def table_overwrite(
 ) -> DataFrame:
     """Replace a stored table with the current comparables of the chosen stocks."""
     name = name or f"comparables_selected_{_run_key(data_dir)}"
-    comp = comparables_table(spark, data_dir, tickers)
+    comp = ticker_comparables(spark, data_dir, tickers)
     return table_store(spark).replace(name, comp, cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
 
 
@@ -342,7 +387,7 @@ def date_range_read(
 
 def last_rows_per_ticker(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The latest ``n`` days of every stock's comparables, ranked 1 = latest."""
-    comp = comparables_table(spark, data_dir).select("ticker", "date", "close", "market_cap", "daily_return")
+    comp = saved_comparables(spark, data_dir).select("ticker", "date", "close", "market_cap", "daily_return")
     ranked = with_positions(comp, ["ticker"], "date")
     rank = (F.col("_count") - F.col("_pos")).cast("int")
     return ranked.filter(rank <= n).select("ticker", "date", "close", "market_cap", "daily_return", rank.alias("rank"))
@@ -353,7 +398,7 @@ def sorted_panel_write(spark: SparkSession, data_dir: str) -> DataFrame:
     stock's rows sit in few files in order; return it as read back."""
     name = f"panel_sorted_{_run_key(data_dir)}"
     return table_store(spark).replace(
-        name, build_panel(spark, data_dir), cluster_by=["ticker", "date"], sort_within=["ticker", "date"]
+        name, saved_panel(spark, data_dir), cluster_by=["ticker", "date"], sort_within=["ticker", "date"]
     )
 
 

@@ -18,7 +18,7 @@ from ..operators import news as nws
 from ..operators import tones as tns
 from ..session import table_store
 from ..sources import read_landed
-from .fundamentals import _run_key, build_panel
+from .fundamentals import _run_key, input_fingerprint, saved_panel
 
 
 def clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,19 @@ def daily_tone_table(
     )
 
 
+NEWS_INPUTS = ["news_articles", "tone_responses"]
+
+
+def saved_daily_tones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily tone table from its saved copy, built and saved when no
+    complete copy exists."""
+    return table_store(spark, "checkpoints").read_or_build(
+        f"daily_tones_{input_fingerprint(spark, data_dir, NEWS_INPUTS)}",
+        lambda: daily_tone_table(spark, data_dir),
+        sort_within=nws.TEXT_KEYS,
+    )
+
+
 # -- queries -------------------------------------------------------------------
 
 def news_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +132,11 @@ def tone_pivot(spark: SparkSession, data_dir: str, tones: Sequence[str] = tns.DE
 
 
 def join_text_tones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_tone_table(spark, data_dir)
+    return saved_daily_tones(spark, data_dir)
 
 
 def daily_tone_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tns.daily_tone_features(daily_tone_table(spark, data_dir))
+    return tns.daily_tone_features(saved_daily_tones(spark, data_dir))
 
 
 def news_tone_daily_build(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -166,13 +179,13 @@ def create_table_as(spark: SparkSession, data_dir: str, name: str | None = None)
     """Store the daily tone table under a new name; fails if the name is taken."""
     name = name or f"daily_tones_created_{_run_key(data_dir)}_{spark.sparkContext.applicationId}"
     store = table_store(spark)
-    return store.create(name, daily_tone_table(spark, data_dir), sort_within=nws.TEXT_KEYS)
+    return store.create(name, saved_daily_tones(spark, data_dir), sort_within=nws.TEXT_KEYS)
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` daily texts in key order (a top-n, merged from per-task tops)."""
     return (
-        daily_tone_table(spark, data_dir)
+        saved_daily_tones(spark, data_dir)
         .select(*nws.TEXT_KEYS, "text")
         .orderBy(*nws.TEXT_KEYS)
         .limit(n)
@@ -180,7 +193,7 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def tone_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tns.tone_coverage(build_panel(spark, data_dir), daily_tone_features(spark, data_dir))
+    return tns.tone_coverage(saved_panel(spark, data_dir), daily_tone_features(spark, data_dir))
 
 
 # -- external scoring ----------------------------------------------------------
