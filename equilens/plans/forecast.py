@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import features as fts
 from ..operators import forecast as fc
 from ..operators.tones import daily_tone_features as tone_features_of
-from ..session import shared_dir, table_store
+from ..session import table_store, work_dir
 from ..sources import read_landed
 from .fundamentals import FUNDAMENTAL_INPUTS, input_fingerprint, saved_comparables
 from .news import NEWS_INPUTS, saved_daily_tones
@@ -126,7 +126,7 @@ def forecast_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = stored_samples(spark, data_dir)
     model = fc.train_pooled(samples)
     key = _key(spark, data_dir)
-    model.write().overwrite().save(f"{shared_dir(spark)}/equilens/models/pooled_{key}")
+    model.write().overwrite().save(f"{work_dir(spark)}/models/pooled_{key}")
     store = table_store(spark)
     store.replace(f"pooled_loss_history_{key}", fc.loss_history(model, samples))
     predictions = fc.predict_with(model, samples.filter(F.col("split") == "test"))

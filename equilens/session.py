@@ -36,6 +36,20 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+NAMESPACE_CONF = "equilens.namespace"
+
+
+def work_dir(spark: SparkSession) -> str:
+    """This library's folder under the shared folder.
+
+    The session setting ``equilens.namespace`` (default ``default``) picks a
+    subfolder, so separate deployments or timing runs do not share stored
+    results.
+    """
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    return f"{shared_dir(spark)}/equilens/{namespace}"
+
+
 def table_store(spark: SparkSession, area: str = "tables") -> TableStore:
     """The table store under the shared folder."""
-    return TableStore(spark, f"{shared_dir(spark)}/equilens/{area}")
+    return TableStore(spark, f"{work_dir(spark)}/{area}")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import news as nws
-from ..session import shared_dir, table_store
+from ..session import table_store, work_dir
 from ..sources import SCHEMAS, stream_landed
 
 TEXT_SCHEMA = "ticker string, text_date date, total_articles bigint, n_articles bigint, text string, epoch bigint"
@@ -64,6 +64,6 @@ def news_stream_daily_text(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..plans.fundamentals import _run_key
 
     key = _run_key(data_dir)
-    state = f"{shared_dir(spark)}/equilens/streams/news_texts_{key}"
+    state = f"{work_dir(spark)}/streams/news_texts_{key}"
     run_news_stream(spark, data_dir, state)
     return table_store(spark).replace(f"daily_texts_streamed_{key}", current_texts(spark, state))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import prices as prc
-from ..session import shared_dir, table_store
+from ..session import table_store, work_dir
 from ..sources import read_landed, stream_landed
 
 
@@ -50,7 +50,7 @@ def price_updates_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     from ..plans.fundamentals import _run_key
 
     key = _run_key(data_dir)
-    state = f"{shared_dir(spark)}/equilens/streams/price_updates_{key}"
+    state = f"{work_dir(spark)}/streams/price_updates_{key}"
     run_price_stream(spark, data_dir, state)
     return table_store(spark).replace(
         f"price_history_streamed_{key}",
