@@ -282,6 +282,54 @@ _LOSS = (
     "CAST(epoch - b.e AS INTEGER) AS epochs_since_best, attempt FROM best) "
 )
 
+
+
+def _statement_counts(name: str, table: str) -> str:
+    cols = ", ".join(f.name for f in SCHEMAS[table].fields)
+    return (
+        f"SELECT '{name}' AS statement, CAST(sum(c) AS BIGINT) AS rows_read, "
+        "CAST(coalesce(sum(c) FILTER (WHERE NOT ok), 0) AS BIGINT) AS quarantined, "
+        "CAST(coalesce(sum(c - 1) FILTER (WHERE ok), 0) AS BIGINT) AS exact_repeats, "
+        "CAST(coalesce((SELECT count(*) FROM g WHERE ok) - (SELECT count(DISTINCT (ticker, report_date)) FROM g WHERE ok), 0) "
+        "AS BIGINT) AS superseded FROM g"
+    ).replace("FROM g", f"FROM (SELECT {cols}, count(*) AS c, ticker IS NOT NULL AND report_date IS NOT NULL "
+                        f"AND publish_date IS NOT NULL AS ok FROM ({_nn(table)}) GROUP BY ALL)")
+
+
+def _restatements(name: str, table: str) -> str:
+    cols = ", ".join(f.name for f in SCHEMAS[table].fields)
+    return (
+        f"SELECT '{name}' AS statement, ticker, report_date, CAST(sum(c) AS BIGINT) AS n_rows, "
+        "count(*) AS n_distinct, min(publish_date) AS first_publish_date, max(restated_date) AS latest_restated_date, "
+        "max(shares_diluted) - min(shares_diluted) AS shares_diluted_spread "
+        f"FROM (SELECT {cols}, count(*) AS c FROM ({_nn(table)}) WHERE ticker IS NOT NULL AND report_date IS NOT NULL "
+        "GROUP BY ALL) GROUP BY ticker, report_date HAVING sum(c) > 1"
+    )
+
+
+_STATEMENT_TABLES = [("cashflow", "cashflow_ttm"), ("income", "income_ttm"), ("balance", "balance_ttm")]
+
+_UPSERT = (
+    f"h AS ({_nn('share_prices')}), u AS ({_nn('price_updates')}), "
+    "versions AS (SELECT ticker, date, close, adj_close, dividend, volume, shares_outstanding, batch_id, "
+    "1 AS src, fetched_at FROM u WHERE close IS NOT NULL UNION ALL SELECT ticker, date, close, adj_close, "
+    "dividend, volume, shares_outstanding, NULL, 0, NULL FROM h WHERE close IS NOT NULL), "
+    "upserted AS (SELECT ticker, date, close, adj_close, dividend, volume, shares_outstanding, batch_id FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY src DESC, fetched_at DESC NULLS LAST, "
+    "batch_id DESC NULLS LAST, close DESC, volume DESC NULLS LAST, adj_close DESC NULLS LAST, "
+    "dividend DESC NULLS LAST, shares_outstanding DESC NULLS LAST) AS rn FROM versions) WHERE rn = 1)"
+)
+
+_LEXICON = (
+    "lex AS (SELECT DISTINCT lower(trim(term)) AS word, tone_id, weight FROM lexicon), "
+    "words AS (SELECT ticker, text_date, total_articles, unnest(regexp_extract_all(lower(text), "
+    "'[\\pL\\pN'']+')) AS word FROM texts), "
+    "tone_sums AS (SELECT w.ticker, w.text_date, w.total_articles, l.tone_id, sum(l.weight) AS s FROM words w "
+    "JOIN lex l ON w.word = l.word GROUP BY ALL HAVING sum(l.weight) > 0), "
+    "lexicon_scores AS (SELECT ticker, text_date, total_articles, tone_id, "
+    "s / sum(s) OVER (PARTITION BY ticker, text_date, total_articles) AS score FROM tone_sums)"
+)
+
 ORACLES: dict[str, str] = {
     "prices_ingest_validate": f"WITH {_CLEAN_PRICES} SELECT * FROM clean_prices",
     "quarterly_filings": f"WITH {_FILINGS} SELECT * FROM filings",
@@ -410,5 +458,49 @@ ORACLES: dict[str, str] = {
     "first_rows": NEWS
     + "SELECT ticker, text_date, total_articles, text FROM tone_table "
     "ORDER BY ticker COLLATE C, text_date, total_articles LIMIT 5",
+    "statements_ingest_validate": "SELECT *, rows_read - quarantined - exact_repeats - superseded AS rows_kept FROM ("
+    + " UNION ALL ".join(_statement_counts(n, t) for n, t in _STATEMENT_TABLES)
+    + ")",
+    "statement_restatements": " UNION ALL ".join(_restatements(n, t) for n, t in _STATEMENT_TABLES),
+    "price_revision_audit": (
+        f"WITH {_UPSERT}, triples AS (SELECT ticker, date, close, adj_close, volume, TRUE AS hist FROM h "
+        "WHERE close IS NOT NULL UNION ALL SELECT ticker, date, close, adj_close, volume, FALSE FROM u "
+        "WHERE close IS NOT NULL), stats AS (SELECT ticker, date, count(DISTINCT (close, adj_close, volume)) "
+        "AS n_versions, max(close) FILTER (WHERE hist) AS first_close FROM triples GROUP BY ticker, date) "
+        "SELECT s.ticker, s.date, s.n_versions, s.first_close, p.close AS final_close, p.volume AS final_volume, "
+        f"{_div('p.close', 's.first_close')} - 1 AS close_change FROM stats s JOIN upserted p "
+        "ON s.ticker = p.ticker AND s.date = p.date WHERE s.n_versions > 1"
+    ),
+    "price_updates_stream_upsert": f"WITH {_UPSERT} SELECT * FROM upserted",
+    "news_ingest_validate": NEWS
+    + "SELECT hit_id, response_id, ticker, query, request_date, request_from, fetched_at, total_articles, position, "
+    "published_at, published_ts, title, description, url, source_name FROM clean_articles",
+    "news_request_plan": NEWS
+    + ", tickers AS (SELECT DISTINCT upper(trim(ticker)) AS ticker FROM companies), "
+    "days AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2020-03-31', INTERVAL 1 DAY)) AS DATE) AS d), "
+    "plan AS (SELECT t.ticker, d AS request_date, make_timestamptz(year(d), month(d), day(d), 0, 1, 36, 'UTC') "
+    "AS request_from, make_timestamptz(year(d), month(d), day(d), 23, 59, 36, 'UTC') AS request_to "
+    "FROM tickers t, days) SELECT p.*, EXISTS (SELECT 1 FROM clean_articles a WHERE a.ticker = p.ticker "
+    "AND a.request_from = p.request_from) AS landed FROM plan p",
+    "lexicon_tone_scores": NEWS + f", {_LEXICON} SELECT * FROM lexicon_scores",
+    "tone_feature_coverage": FUNDAMENTALS.replace("WITH ", "WITH " + _CLEAN_ARTICLES + ", " + _CLEAN_REPLIES + ", ", 1)
+    + ", feats AS (SELECT ticker, text_date, count(*) FILTER (WHERE scored) AS n_scored FROM tone_table "
+    "GROUP BY ticker, text_date) SELECT p.ticker, count(*) AS n_days, count(f.n_scored) AS n_days_with_news, "
+    "count(*) FILTER (WHERE f.n_scored > 0) AS n_days_scored, count(f.n_scored) / count(*) AS coverage "
+    "FROM panel p LEFT JOIN feats f ON upper(trim(p.ticker)) = f.ticker AND p.date = f.text_date GROUP BY p.ticker",
+    "early_stopping_epoch": _LOSS
+    + ", imp AS (SELECT *, val_loss IS NOT NULL AND (min(val_loss) OVER (PARTITION BY model_id ORDER BY epoch "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL OR val_loss < min(val_loss) OVER (PARTITION BY "
+    "model_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS improves FROM summary), "
+    "li AS (SELECT *, max(CASE WHEN improves THEN epoch END) OVER (PARTITION BY model_id ORDER BY epoch "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_imp FROM imp), "
+    "stops AS (SELECT model_id, min(epoch) FILTER (WHERE epoch - last_imp >= 30) AS ps, max(epoch) AS last_epoch "
+    "FROM li GROUP BY model_id) "
+    "SELECT l.model_id, count(*) AS n_epochs, "
+    "CAST(max(l.epoch) FILTER (WHERE l.improves AND l.epoch <= coalesce(s.ps, s.last_epoch)) AS INTEGER) AS best_epoch, "
+    "arg_max(l.val_loss, l.epoch) FILTER (WHERE l.improves AND l.epoch <= coalesce(s.ps, s.last_epoch)) AS best_val_loss, "
+    "CAST(any_value(coalesce(s.ps, s.last_epoch)) AS INTEGER) AS stop_epoch, "
+    "any_value(s.ps IS NOT NULL AND coalesce(s.ps, s.last_epoch) < 499) AS stopped_early, "
+    "CAST(max(l.attempt) AS INTEGER) AS n_attempts FROM li l JOIN stops s ON l.model_id = s.model_id GROUP BY l.model_id",
     "loss_history_summary": _LOSS + "SELECT * FROM summary",
 }
