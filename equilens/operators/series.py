@@ -26,18 +26,10 @@ def month_piece(order_col: str) -> Column:
     return F.trunc(F.col(order_col), "month")
 
 
-def _by_position(x: Column, y: Column) -> Column:
-    """Order carried rows by piece, then by row number within the piece.
-
-    Only these two fields are compared, so the carried values may be maps.
-    """
-    return (
-        F.when(x["_b"] < y["_b"], -1)
-        .when(x["_b"] > y["_b"], 1)
-        .when(x["_i"] < y["_i"], -1)
-        .when(x["_i"] > y["_i"], 1)
-        .otherwise(0)
-    )
+def _by_order(x: Column, y: Column) -> Column:
+    """Order carried rows by their order value only, so the carried values
+    may be maps, which Spark cannot compare."""
+    return F.when(x["_o"] < y["_o"], -1).when(x["_o"] > y["_o"], 1).otherwise(0)
 
 
 def with_history(
@@ -55,9 +47,9 @@ def with_history(
     ``lags`` is a list of offsets, or an int n meaning 1..n. For every column
     ``c`` and offset ``j`` the result holds ``c__prev{j}``: ``c`` in the j-th
     previous row of the same keys in ``order`` (NULL when there is none).
-    ``order`` must be unique within the keys. With
-    ``positions`` the result also holds ``_pos`` (0-based row number within
-    the keys) and ``_count`` (rows of the keys).
+    ``order`` must be unique within the keys and ``piece`` must not decrease
+    as ``order`` grows. With ``positions`` the result also holds ``_pos``
+    (0-based row number within the keys) and ``_count`` (rows of the keys).
     """
     keys = list(keys)
     cols = list(cols)
@@ -66,26 +58,20 @@ def with_history(
     piece = month_piece(order) if piece is None else piece
     pieced = df.withColumn(BUCKET, piece)
     w = Window.partitionBy(*keys, BUCKET).orderBy(order)
-    whole = Window.partitionBy(*keys, BUCKET)
     base = pieced.select(
         "*",
         F.row_number().over(w).alias("_i"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
         *[F.lag(c, j).over(w).alias(f"_in_{c}_{j}") for c in cols for j in offsets],
     )
-    # Last `depth` rows of each piece, and the piece size.
-    tails = (
-        base.filter(F.col("_i") > F.col("_n") - depth)
-        .groupBy(*keys, BUCKET)
-        .agg(
-            F.array_sort(
-                F.collect_list(F.struct(F.col(BUCKET).alias("_b"), "_i", *cols)), _by_position
-            ).alias("_tail"),
-            F.max("_n").alias("_n"),
-        )
+    # The last `depth` rows of each piece and its size: an aggregate over at
+    # most one piece's rows per group.
+    rows = F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), *cols)), _by_order)
+    tails = pieced.groupBy(*keys, BUCKET).agg(
+        F.slice(rows, F.greatest(F.size(rows) - depth + 1, F.lit(1)), depth).alias("_tail"),
+        F.count(F.lit(1)).alias("_n"),
     )
     prior = Window.partitionBy(*keys).orderBy(BUCKET)
-    carried = F.array_sort(F.flatten(F.collect_list("_tail").over(prior.rowsBetween(-depth, -1))), _by_position)
+    carried = F.array_sort(F.flatten(F.collect_list("_tail").over(prior.rowsBetween(-depth, -1))), _by_order)
     side_cols = [
         *keys,
         BUCKET,

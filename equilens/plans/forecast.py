@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import features as fts
 from ..operators import forecast as fc
 from ..operators.tones import daily_tone_features as tone_features_of
-from ..session import table_store, work_dir
+from ..session import shared_dir, table_store, work_dir
 from ..sources import read_landed
 from .fundamentals import FUNDAMENTAL_INPUTS, input_fingerprint, saved_comparables
 from .news import NEWS_INPUTS, saved_daily_tones
@@ -99,7 +99,9 @@ def forecast_samples_build(spark: SparkSession, data_dir: str) -> DataFrame:
     comp = saved_comparables(spark, data_dir)
     tones = tone_features_of(saved_daily_tones(spark, data_dir))
     table = fts.feature_table(comp, tones, START_DATE, END_DATE)
-    rows = fts.drop_nonfinite(fts.lag_features(table))
+    # Model rows feed the fit, the loss report and the scaling: checkpoint once.
+    shared_dir(spark)
+    rows = fts.drop_nonfinite(fts.lag_features(table)).checkpoint()
     fit = store.replace(f"minmax_fit_{key}", fts.minmax_fit(rows, "all"))
     in_range = comp.filter(F.col("date").between(F.to_date(F.lit(START_DATE)), F.to_date(F.lit(END_DATE))))
     store.replace(f"rows_lost_{key}", fts.rows_lost(in_range, table, rows))

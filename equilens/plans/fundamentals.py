@@ -25,7 +25,7 @@ from ..operators import prices as prc
 from ..operators import statements as stm
 from ..operators.scoring import SIGNALS, piotroski_f_score
 from ..operators.series import with_positions
-from ..session import table_store
+from ..session import shared_dir, table_store
 from ..sources import STATEMENT_TABLES, read_landed, table_path
 
 
@@ -102,8 +102,20 @@ def kept_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cls.classified_filings(scored_filings(spark, data_dir), classification(spark, data_dir))
 
 
-def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pnl.asof_fundamentals(clean_prices(spark, data_dir), kept_filings(spark, data_dir))
+def build_panel(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
+    """The daily panel from the landed tables.
+
+    With ``staged`` the clean prices and the kept filings are checkpointed
+    to the shared folder first: each feeds several branches of the as-of
+    join (ticker matching, price spans, the join itself), and a checkpoint
+    computes it once instead of once per branch.
+    """
+    prices = clean_prices(spark, data_dir)
+    filings = kept_filings(spark, data_dir)
+    if staged:
+        shared_dir(spark)
+        prices, filings = prices.checkpoint(), filings.checkpoint()
+    return pnl.asof_fundamentals(prices, filings)
 
 
 def saved_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +125,7 @@ def saved_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     store = table_store(spark, "checkpoints")
     return store.read_or_build(
         f"panel_{input_fingerprint(spark, data_dir, FUNDAMENTAL_INPUTS)}",
-        lambda: build_panel(spark, data_dir),
+        lambda: build_panel(spark, data_dir, staged=True),
         cluster_by=["ticker", "date"],
         sort_within=["ticker", "date"],
     )
@@ -141,7 +153,10 @@ def comparables_table(
     """Stocks beside their peers; peers always use every stock, and the
     ticker filter applies afterwards."""
     base = prs.comparables_base(returns_panel(spark, data_dir, panel))
-    out = prs.comparables(base, prs.peer_aggregates(base))
+    # The peer table is small (days x groups) and joined back three times;
+    # checkpointing it computes the aggregate once.
+    shared_dir(spark)
+    out = prs.comparables(base, prs.peer_aggregates(base).checkpoint())
     return out if tickers is None else out.filter(F.col("ticker").isin(*tickers))
 
 
