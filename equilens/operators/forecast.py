@@ -35,12 +35,14 @@ def train_pooled(samples: DataFrame, reg_param: float = 1e-3, max_iter: int = 50
 def loss_history(model: LinearRegressionModel, samples: DataFrame) -> DataFrame:
     """Training objective per solver round, with the final validation loss."""
     spark = samples.sparkSession
-    history = model.summary.objectiveHistory
-    val = predict_with(model, samples.filter(F.col("split") == "validation")).agg(
-        F.avg(F.pow(F.col("y") - F.col("prediction"), 2)).alias("val_loss")
+    val = (
+        predict_with(model, samples.filter(F.col("split") == "validation"))
+        .agg(F.avg(F.pow(F.col("y") - F.col("prediction"), 2)).alias("val_loss"))
+        .first()
     )
-    rounds = spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "round int, train_loss double")
-    return rounds.crossJoin(F.broadcast(val))
+    val_loss = None if val is None else val["val_loss"]
+    rounds = [(i, float(v), val_loss) for i, v in enumerate(model.summary.objectiveHistory)]
+    return spark.createDataFrame(rounds, "round int, train_loss double, val_loss double")
 
 
 def predict_with(model: LinearRegressionModel, samples: DataFrame) -> DataFrame:

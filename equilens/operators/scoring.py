@@ -12,11 +12,10 @@ company reporting zero assets still scores on the sign of its earnings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import flag, signed_ratio
-from .series import with_history
 
 SIGNALS = [
     "signal_roa",
@@ -43,19 +42,14 @@ def piotroski_f_score(filings: DataFrame, accrual: str = "reversed") -> DataFram
         signed_ratio("revenue", "total_assets").alias("_at"),
         F.col("shares_diluted").alias("_sh"),
     )
-    # Filings per ticker are bounded by the calendar; yearly pieces keep even
-    # a long-lived ticker's history spread over tasks.
-    hist = with_history(
-        ratios,
-        ["ticker"],
-        "report_date",
-        ["_roa", "_lev", "_cr", "_gm", "_at", "_sh"],
-        [4],
-        piece=F.trunc("report_date", "year"),
-    )
+    # One row per ticker and quarter end after cleaning, so a ticker's
+    # filings are bounded by the calendar (a few dozen rows) and a plain
+    # per-ticker window stays small whatever the skew of daily data.
+    by_quarter = Window.partitionBy("ticker").orderBy("report_date")
+    hist = ratios
 
     def prev(c: str) -> F.Column:
-        return F.col(f"{c}__prev4")
+        return F.lag(c, 4).over(by_quarter)
 
     accrual_test = F.col("_roa") > F.col("_cfa") if accrual == "reversed" else F.col("_cfa") > F.col("_roa")
     signals = {
