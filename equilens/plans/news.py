@@ -8,6 +8,7 @@ score column per tone.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -177,7 +178,8 @@ def tone_history_refresh(
 
 def create_table_as(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Store the daily tone table under a new name; fails if the name is taken."""
-    name = name or f"daily_tones_created_{_run_key(data_dir)}_{spark.sparkContext.applicationId}"
+    # Without a name each call stores a new table of its own.
+    name = name or f"daily_tones_created_{_run_key(data_dir)}_{uuid.uuid4().hex[:12]}"
     store = table_store(spark)
     return store.create(name, saved_daily_tones(spark, data_dir), sort_within=nws.TEXT_KEYS)
 
