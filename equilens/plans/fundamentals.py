@@ -15,7 +15,7 @@ import hashlib
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import classification as cls
@@ -427,3 +427,46 @@ def statement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_publication_lag(spark: SparkSession, data_dir: str, late_days: int = 90) -> DataFrame:
     return stm.filing_publication_lag(filings_table(spark, data_dir), late_days)
+
+
+def sector_valuation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profitable stock-day's percentile rank of P/E and of shareholder
+    yield among the profitable stocks of its sector that day (0 = lowest).
+
+    A (sector, day) group holds at most the sector's stocks, so the rank
+    window stays small however the data grows over time.
+    """
+    ratios = pnl.stock_valuation_ratios(saved_panel(spark, data_dir)).select(
+        "ticker", "date", "pe_ratio", "shareholder_yield_mc"
+    )
+    sectors = saved_panel(spark, data_dir).select("ticker", "date", "sector")
+    rows = ratios.join(sectors, ["ticker", "date"]).filter(F.col("pe_ratio") > 0)
+    group = Window.partitionBy("sector", "date")
+    # Stocks without a yield are ranked apart and get no yield rank.
+    has_yield = F.col("shareholder_yield_mc").isNotNull()
+    by_yield = Window.partitionBy("sector", "date", has_yield).orderBy("shareholder_yield_mc")
+    return rows.select(
+        "ticker",
+        "date",
+        "sector",
+        "pe_ratio",
+        F.percent_rank().over(group.orderBy("pe_ratio")).alias("pe_rank"),
+        "shareholder_yield_mc",
+        F.when(has_yield, F.percent_rank().over(by_yield)).alias("yield_rank"),
+    )
+
+
+def f_score_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and filing, how the F-score moved since the ticker's
+    previous filing and which of the nine signals flipped."""
+    scored = scored_filings(spark, data_dir)
+    by_quarter = Window.partitionBy("ticker").orderBy("report_date")
+    flipped = [F.when(F.col(s) != F.lag(s).over(by_quarter), F.lit(s)) for s in SIGNALS]
+    return scored.select(
+        "ticker",
+        "report_date",
+        "publish_date",
+        "f_score",
+        (F.col("f_score") - F.lag("f_score").over(by_quarter)).alias("f_score_change"),
+        F.filter(F.array(*flipped), lambda x: x.isNotNull()).alias("changed_signals"),
+    )

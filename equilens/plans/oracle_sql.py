@@ -502,5 +502,17 @@ ORACLES: dict[str, str] = {
     "CAST(any_value(coalesce(s.ps, s.last_epoch)) AS INTEGER) AS stop_epoch, "
     "any_value(s.ps IS NOT NULL AND coalesce(s.ps, s.last_epoch) < 499) AS stopped_early, "
     "CAST(max(l.attempt) AS INTEGER) AS n_attempts FROM li l JOIN stops s ON l.model_id = s.model_id GROUP BY l.model_id",
+    "sector_valuation_rank": FUNDAMENTALS
+    + ", ranked AS (" + _stock_ratios("panel", "ticker, date, sector") + ") "
+    "SELECT ticker, date, sector, pe_ratio, percent_rank() OVER (PARTITION BY sector, date ORDER BY pe_ratio) AS pe_rank, "
+    "shareholder_yield_mc, CASE WHEN shareholder_yield_mc IS NOT NULL THEN percent_rank() OVER (PARTITION BY sector, date, "
+    "shareholder_yield_mc IS NULL ORDER BY shareholder_yield_mc) END AS yield_rank "
+    "FROM ranked WHERE pe_ratio > 0",
+    "f_score_signal_changes": (
+        f"WITH {_FILINGS}, {_SCORED} SELECT ticker, report_date, publish_date, f_score, "
+        "f_score - lag(f_score) OVER w AS f_score_change, list_filter(["
+        + ", ".join(f"CASE WHEN {s} <> lag({s}) OVER w THEN '{s}' END" for s in ['signal_roa', 'signal_cash_flow', 'signal_roa_change', 'signal_accrual', 'signal_leverage', 'signal_liquidity', 'signal_shares', 'signal_margin', 'signal_turnover'])
+        + "], lambda x: x IS NOT NULL) AS changed_signals FROM scored WINDOW w AS (PARTITION BY ticker ORDER BY report_date)"
+    ),
     "loss_history_summary": _LOSS + "SELECT * FROM summary",
 }

@@ -33,12 +33,18 @@ QUERIES = {
     "join_text_tones": news.join_text_tones,
     "news_coverage_daily": news.news_coverage_daily,
     "loss_history_summary": forecast.loss_history_summary,
+    "sector_valuation_rank": fundamentals.sector_valuation_rank,
+    "f_score_signal_changes": fundamentals.f_score_signal_changes,
 }
 
 
 def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (int, float)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else float(f"{v:.9g}")
     if hasattr(v, "isoformat"):
