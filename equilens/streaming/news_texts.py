@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..operators import news as nws
 from ..session import table_store, work_dir
@@ -23,17 +24,25 @@ TEXT_SCHEMA = "ticker string, text_date date, total_articles bigint, n_articles
 def run_news_stream(spark: SparkSession, data_dir: str, state_dir: str, sep: str = " ", max_files_per_trigger: int = 1) -> None:
     articles_dir = f"{state_dir}/articles"
     texts_dir = f"{state_dir}/texts"
+    landed_schema = StructType([*SCHEMAS["news_articles"].fields, StructField("text_date", DateType())])
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch.dropDuplicates(["hit_id"]).write.mode("overwrite").parquet(f"{articles_dir}/epoch={epoch_id}")
-        landed = nws.clean_articles(spark.read.schema(SCHEMAS["news_articles"]).parquet(articles_dir))
-        flat = nws.flatten_articles(landed)
+        # Landed articles are partitioned by the day their text belongs to, so
+        # rebuilding a day reads only that day's files (dynamic partition
+        # pruning on the semi-join below), not the whole history.
+        day = F.substring("published_at", 1, 10).try_cast("date")
+        batch.dropDuplicates(["hit_id"]).withColumn("text_date", day).write.mode("overwrite").partitionBy(
+            "text_date"
+        ).parquet(f"{articles_dir}/epoch={epoch_id}")
         touched = (
             nws.flatten_articles(nws.clean_articles(batch))
             .filter(F.col("published_date").isNotNull())
             .select("ticker", F.col("published_date").alias("text_date"), "total_articles")
             .distinct()
         )
+        landed = spark.read.schema(landed_schema).parquet(articles_dir)
+        relevant = landed.join(touched.select("text_date").distinct(), "text_date", "left_semi")
+        flat = nws.flatten_articles(nws.clean_articles(relevant.select(*SCHEMAS["news_articles"].fieldNames())))
         rebuilt = nws.daily_texts(flat, sep).join(touched, nws.TEXT_KEYS, "left_semi")
         rebuilt.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{texts_dir}/epoch={epoch_id}"

@@ -14,3 +14,16 @@ def test_stream_restart_equals_batch(spark, data_root):
     got = merged_history(spark, data, state)
     want = prc.upsert_prices(read_landed(spark, data, "share_prices"), read_landed(spark, data, "price_updates"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_news_stream_equals_batch_texts(spark, data_root):
+    from equilens.operators import news as nws
+    from equilens.streaming.news_texts import current_texts, run_news_stream
+
+    data = f"{data_root}/sf0.001"
+    state = tempfile.mkdtemp(prefix="equilens-stream-")
+    run_news_stream(spark, data, state)
+    run_news_stream(spark, data, state)
+    got = current_texts(spark, state).collect()
+    want = nws.daily_texts(nws.flatten_articles(nws.clean_articles(read_landed(spark, data, "news_articles")))).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
