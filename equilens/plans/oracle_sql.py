@@ -324,10 +324,13 @@ _LEXICON = (
     "lex AS (SELECT DISTINCT lower(trim(term)) AS word, tone_id, weight FROM lexicon), "
     "words AS (SELECT ticker, text_date, total_articles, unnest(regexp_extract_all(lower(text), "
     "'[\\pL\\pN'']+')) AS word FROM texts), "
-    "tone_sums AS (SELECT w.ticker, w.text_date, w.total_articles, l.tone_id, sum(l.weight) AS s FROM words w "
-    "JOIN lex l ON w.word = l.word GROUP BY ALL HAVING sum(l.weight) > 0), "
-    "lexicon_scores AS (SELECT ticker, text_date, total_articles, tone_id, "
-    "s / sum(s) OVER (PARTITION BY ticker, text_date, total_articles) AS score FROM tone_sums)"
+    "word_counts AS (SELECT ticker, text_date, total_articles, word, count(*) AS n FROM words GROUP BY ALL), "
+    "tone_sums AS (SELECT w.ticker, w.text_date, w.total_articles, l.tone_id, sum(w.n * l.weight) AS s "
+    "FROM word_counts w JOIN lex l ON w.word = l.word GROUP BY ALL HAVING sum(w.n * l.weight) > 0), "
+    "tone_totals AS (SELECT ticker, text_date, total_articles, sum(s) AS total FROM tone_sums GROUP BY ALL), "
+    "lexicon_scores AS (SELECT t.ticker, t.text_date, t.total_articles, t.tone_id, t.s / x.total AS score "
+    "FROM tone_sums t JOIN tone_totals x ON t.ticker = x.ticker AND t.text_date = x.text_date "
+    "AND t.total_articles = x.total_articles)"
 )
 
 ORACLES: dict[str, str] = {

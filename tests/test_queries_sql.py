@@ -46,7 +46,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
+        return None if math.isnan(v) else float(f"{v:.8g}")
     if hasattr(v, "isoformat"):
         ts = pd.Timestamp(v)
         return str(ts.tz_localize(None) if ts.tzinfo else ts)
