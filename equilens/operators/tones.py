@@ -29,6 +29,8 @@ TONE = StructType(
 REPLY = StructType(
     [StructField("document_tone", StructType([StructField("tones", ArrayType(TONE))]))]
 )
+# Lexicon weights are summed at this precision.
+WEIGHT_DECIMAL = "decimal(20,10)"
 # Letters, digits and apostrophes make a word.
 WORD = r"[\p{L}\p{N}']+"
 
@@ -138,15 +140,18 @@ def lexicon_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy(*TEXT_KEYS, "word")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    # Weights are summed as decimals, exact whatever the order of the terms,
+    # so every run gives the same scores to the last bit.
+    term = F.col("_n").cast("decimal(10,0)") * F.col("weight").cast(WEIGHT_DECIMAL)
     per_tone = (
         words.join(F.broadcast(lex), "word")
         .groupBy(*TEXT_KEYS, "tone_id")
-        .agg(F.sum(F.col("_n") * F.col("weight")).alias("_w"))
+        .agg(F.sum(term).alias("_w"))
         .filter(F.col("_w") > 0)
     )
     totals = per_tone.groupBy(*TEXT_KEYS).agg(F.sum("_w").alias("_total"))
     return per_tone.join(totals, TEXT_KEYS).select(
-        *TEXT_KEYS, "tone_id", (F.col("_w") / F.col("_total")).alias("score")
+        *TEXT_KEYS, "tone_id", (F.col("_w").cast("double") / F.col("_total").cast("double")).alias("score")
     )
 
 

@@ -325,10 +325,12 @@ _LEXICON = (
     "words AS (SELECT ticker, text_date, total_articles, unnest(regexp_extract_all(lower(text), "
     "'[\\pL\\pN'']+')) AS word FROM texts), "
     "word_counts AS (SELECT ticker, text_date, total_articles, word, count(*) AS n FROM words GROUP BY ALL), "
-    "tone_sums AS (SELECT w.ticker, w.text_date, w.total_articles, l.tone_id, sum(w.n * l.weight) AS s "
-    "FROM word_counts w JOIN lex l ON w.word = l.word GROUP BY ALL HAVING sum(w.n * l.weight) > 0), "
+    "tone_sums AS (SELECT w.ticker, w.text_date, w.total_articles, l.tone_id, "
+    "sum(CAST(w.n AS DECIMAL(10,0)) * CAST(l.weight AS DECIMAL(20,10))) AS s "
+    "FROM word_counts w JOIN lex l ON w.word = l.word GROUP BY ALL HAVING s > 0), "
     "tone_totals AS (SELECT ticker, text_date, total_articles, sum(s) AS total FROM tone_sums GROUP BY ALL), "
-    "lexicon_scores AS (SELECT t.ticker, t.text_date, t.total_articles, t.tone_id, t.s / x.total AS score "
+    "lexicon_scores AS (SELECT t.ticker, t.text_date, t.total_articles, t.tone_id, "
+    "CAST(t.s AS DOUBLE) / CAST(x.total AS DOUBLE) AS score "
     "FROM tone_sums t JOIN tone_totals x ON t.ticker = x.ticker AND t.text_date = x.text_date "
     "AND t.total_articles = x.total_articles)"
 )
