@@ -109,18 +109,33 @@ def union_refresh(history: DataFrame | None, new: DataFrame, columns=REFRESH_COL
     return history.select(*columns).unionByName(n).distinct()
 
 
-def append_missing(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every stored row as is, plus the newest downloaded version of each
-    (ticker, date) the history lacks."""
-    h = history.select(*REFRESH_COLUMNS)
+def unseen_rows(history: DataFrame, new: DataFrame, columns=REFRESH_COLUMNS) -> DataFrame:
+    """Distinct rows of ``new`` that ``history`` lacks, comparing whole rows
+    with NULLs equal: what a refresh must append to an already distinct table."""
+    n = new.select(*columns).distinct().alias("_n")
+    h = history.select(*columns).alias("_h")
+    cond = None
+    for c in columns:
+        eq = F.col(f"_n.{c}").eqNullSafe(F.col(f"_h.{c}"))
+        cond = eq if cond is None else cond & eq
+    return n.join(h, cond, "left_anti").select(*[F.col(f"_n.{c}").alias(c) for c in columns])
+
+
+def missing_days(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The newest downloaded version of each (ticker, date) the history lacks."""
     newest = (
         updates.filter(F.col("close").isNotNull())
         .groupBy(*PRICE_KEYS)
         .agg(F.max(F.struct("fetched_at", "batch_id", "close", "adj_close", "dividend", "volume")).alias("_v"))
         .select(*PRICE_KEYS, *[F.col(f"_v.{c}").alias(c) for c in ["close", "adj_close", "dividend", "volume"]])
     )
-    missing = newest.join(h.select(*PRICE_KEYS).distinct(), PRICE_KEYS, "left_anti")
-    return h.unionByName(missing.select(*REFRESH_COLUMNS))
+    return newest.join(history.select(*PRICE_KEYS).distinct(), PRICE_KEYS, "left_anti").select(*REFRESH_COLUMNS)
+
+
+def append_missing(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every stored row as is, plus the newest downloaded version of each
+    (ticker, date) the history lacks."""
+    return history.select(*REFRESH_COLUMNS).unionByName(missing_days(history, updates))
 
 
 def price_revision_audit(history: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Stored tables with all-or-nothing replacement.
 
-A stored table is a directory of immutable versions. Each write goes to a new
-version directory; only after Spark's job commit succeeds is a small commit
-marker created, and readers use the newest committed version. So
+A stored table is a directory of immutable data folders. Each write goes to a
+new folder; only after Spark's job commit succeeds is a small commit marker
+created, listing the folders that make up the new version, and readers use
+the newest committed version. An append lists the previous folders plus its
+own, so it never copies stored rows. So
 
 * a write that fails part way leaves the previous version readable,
 * a table can be rebuilt from its own rows (the old version is still there
@@ -53,23 +55,60 @@ class TableStore:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def current_version(self, name: str) -> str | None:
-        """Path of the newest committed version, or None for a missing table."""
+    def _latest_commit(self, name: str) -> str | None:
         commits = sorted(self._list(f"{self.location(name)}/{COMMITS}"))
-        return f"{self.location(name)}/{commits[-1]}" if commits else None
+        return commits[-1] if commits else None
+
+    def _parts(self, name: str, commit: str) -> list[str]:
+        """Data folders of a committed version, listed in its marker."""
+        marker = self._path(f"{self.location(name)}/{COMMITS}/{commit}")
+        stream = self._fs(marker.toString()).open(marker)
+        reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            if line.strip():
+                lines.append(line.strip())
+            line = reader.readLine()
+        reader.close()
+        # A marker without a list names the single folder of its own name.
+        return [f"{self.location(name)}/{p}" for p in (lines or [commit])]
+
+    def current_version(self, name: str) -> str | None:
+        """Name of the newest committed version, or None for a missing table."""
+        return self._latest_commit(name)
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+        return self._latest_commit(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
+        df = self.read_or_none(name)
+        if df is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(version)
+        return df
 
     def read_or_none(self, name: str) -> DataFrame | None:
-        version = self.current_version(name)
-        return None if version is None else self.spark.read.parquet(version)
+        commit = self._latest_commit(name)
+        return None if commit is None else self.spark.read.parquet(*self._parts(name, commit))
+
+    def _commit(self, name: str, version: str, parts: list[str]) -> None:
+        marker = f"{self.location(name)}/{COMMITS}/{version}"
+        stream = self._fs(marker).create(self._path(marker), False)
+        stream.write(bytearray("\n".join(parts) + "\n", "utf-8"))
+        stream.close()
+
+    def _write_part(self, name, df, sort_within, cluster_by, partition_by) -> str:
+        version = f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+        out = df
+        if cluster_by:
+            out = out.repartitionByRange(*cluster_by)
+        if sort_within:
+            out = out.sortWithinPartitions(*sort_within)
+        writer = out.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.location(name)}/{version}")
+        return version
 
     def write(
         self,
@@ -80,26 +119,27 @@ class TableStore:
         cluster_by: Sequence[str] | None = None,
         partition_by: Sequence[str] | None = None,
     ) -> str:
-        """Write ``df`` as the new version of ``name`` and commit it.
+        """Write ``df`` as the new content of ``name`` and commit it.
 
         ``cluster_by`` range-partitions the rows so that each key range lands
         in few files; ``sort_within`` orders rows inside every file.
         """
-        version = f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
-        path = f"{self.location(name)}/{version}"
-        out = df
-        if cluster_by:
-            out = out.repartitionByRange(*cluster_by)
-        if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        marker = f"{self.location(name)}/{COMMITS}/{version}"
-        stream = self._fs(marker).create(self._path(marker), False)
-        stream.close()
-        return path
+        version = self._write_part(name, df, sort_within, cluster_by, partition_by)
+        self._commit(name, version, [version])
+        return f"{self.location(name)}/{version}"
+
+    def append(self, name: str, df: DataFrame, *, sort_within: Sequence[str] | None = None) -> DataFrame:
+        """Add ``df``'s rows to the table without rewriting what it holds.
+
+        The new rows go to a folder of their own; the new version lists the
+        previous folders plus this one, so the old version stays readable
+        until the commit and nothing already stored is copied.
+        """
+        previous = self._latest_commit(name)
+        old = [] if previous is None else [p.rsplit("/", 1)[1] for p in self._parts(name, previous)]
+        version = self._write_part(name, df, sort_within, None, None)
+        self._commit(name, version, [*old, version])
+        return self.read(name)
 
     def create(self, name: str, df: DataFrame, **kw) -> DataFrame:
         """Store ``df`` under a new name; fail without writing if it exists."""

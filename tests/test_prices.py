@@ -48,3 +48,12 @@ def test_upsert_newest_batch_wins_in_any_order(spark):
     assert {(r.date, r.close) for r in one_by_one.collect()} == {(D1, 3.0)}
     # Without downloads the stored version with the greatest close wins.
     assert [r.close for r in clean_prices(h).collect()] == [1.5]
+
+
+def test_unseen_rows_compare_nulls_equal(spark):
+    from equilens.operators.prices import unseen_rows
+
+    h = spark.createDataFrame([("A", D1, 1.0, 1.0, None, 1)], HIST)
+    n = spark.createDataFrame([("A", D1, 1.0, 1.0, None, 1), ("A", D1, 1.0, 1.0, 0.5, 1)], HIST)
+    got = unseen_rows(h, n).collect()
+    assert [(r.dividend) for r in got] == [0.5]

@@ -27,3 +27,13 @@ def test_uncommitted_copy_is_rebuilt(spark):
     assert [r.x for r in built.collect()] == [1]
     resumed = store.read_or_build("p", lambda: pytest.fail("a committed copy must be reused"))
     assert [r.x for r in resumed.collect()] == [1]
+
+
+def test_append_keeps_stored_folders(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="equilens-test-"))
+    store.replace("t", spark.createDataFrame([(1,)], "x int"))
+    store.append("t", spark.createDataFrame([(2,)], "x int"))
+    store.append("t", spark.createDataFrame([(3,)], "x int"))
+    assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
+    store.replace("t", spark.createDataFrame([(9,)], "x int"))
+    assert [r.x for r in store.read("t").collect()] == [9]
