@@ -19,36 +19,77 @@ def flat_vector(x: str = "x") -> Column:
     return array_to_vector(F.flatten(F.col(x)))
 
 
-def train_pooled(samples: DataFrame, reg_param: float = 1e-3, max_iter: int = 500) -> LinearRegressionModel:
-    """One squared-error regressor of y on the flattened window, fitted on the
-    'train' samples of every stock. MLlib's distributed L-BFGS aggregates
-    gradients across tasks; ``max_iter`` caps the rounds and the solver stops
-    early once the loss stops improving."""
-    train = samples.filter(F.col("split") == "train").select(flat_vector().alias("features"), F.col("y").alias("label"))
-    lr = LinearRegression(
-        featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
-        maxIter=max_iter, solver="l-bfgs", standardization=True,
-    )
-    return lr.fit(train)
+# Penalties tried from strongest to weakest; each step is one training round.
+PENALTY_PATH = [1e3, 1e2, 3e1, 1e1, 3.0, 1.0, 0.3, 0.1, 0.03, 0.01, 0.003, 0.001, 0.0003, 0.0001]
 
 
-def loss_history(model: LinearRegressionModel, samples: DataFrame) -> DataFrame:
-    """Training objective per solver round, with the final validation loss."""
-    spark = samples.sparkSession
-    val = (
-        predict_with(model, samples.filter(F.col("split") == "validation"))
-        .agg(F.avg(F.pow(F.col("y") - F.col("prediction"), 2)).alias("val_loss"))
-        .first()
-    )
-    val_loss = None if val is None else val["val_loss"]
-    rounds = [(i, float(v), val_loss) for i, v in enumerate(model.summary.objectiveHistory)]
-    return spark.createDataFrame(rounds, "round int, train_loss double, val_loss double")
+class PooledForecaster:
+    """One squared-error model for every stock: the stock's mean training
+    target plus a pooled ridge regression of the remainder on the flattened
+    window.
+
+    Training walks down a path of ridge penalties, from one so strong that
+    the model is the per-stock mean to almost none. Each step is solved
+    exactly from one distributed pass (normal equations, 4 x features
+    columns), its validation loss is recorded, and the walk stops after
+    ``patience`` steps without a lower validation loss; the step with the
+    lowest validation loss is kept.
+    """
+
+    def __init__(self, means: DataFrame, model: LinearRegressionModel, history: list[tuple]):
+        self.means = means
+        self.model = model
+        self.history = history
+
+    def predict(self, samples: DataFrame) -> DataFrame:
+        feats = samples.join(self.means, "ticker", "inner").select(
+            "ticker", "label_date", "y", "_mean", flat_vector().alias("features")
+        )
+        return self.model.transform(feats).select(
+            "ticker", "label_date", "y", (F.col("_mean") + F.col("prediction")).alias("prediction")
+        )
 
+    def loss_history(self, spark) -> DataFrame:
+        return spark.createDataFrame(self.history, "round int, reg_param double, train_loss double, val_loss double")
 
-def predict_with(model: LinearRegressionModel, samples: DataFrame) -> DataFrame:
-    """Scaled predictions of a fitted MLlib model for each sample."""
-    feats = samples.select("ticker", "label_date", "y", flat_vector().alias("features"))
-    return model.transform(feats).select("ticker", "label_date", "y", "prediction")
+
+def _mse(model: LinearRegressionModel, rows: DataFrame) -> float | None:
+    out = model.transform(rows).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()
+    return None if out is None else out[0]
+
+
+def train_pooled(samples: DataFrame, path=PENALTY_PATH, patience: int = 30) -> PooledForecaster:
+    """Fit the pooled forecaster on 'train' samples, choosing the penalty on
+    'validation' samples."""
+    train = samples.filter(F.col("split") == "train")
+    means = train.groupBy("ticker").agg(F.avg("y").alias("_mean"))
+
+    def rows(split: str) -> DataFrame:
+        return (
+            samples.filter(F.col("split") == split)
+            .join(means, "ticker", "inner")
+            .select(flat_vector().alias("features"), (F.col("y") - F.col("_mean")).alias("label"))
+        )
+
+    train_rows, val_rows = rows("train").cache(), rows("validation").cache()
+    history, best, best_loss, since_best = [], None, None, 0
+    for i, reg in enumerate(path):
+        lr = LinearRegression(
+            featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
+            solver="normal", standardization=True,
+        )
+        model = lr.fit(train_rows)
+        val = _mse(model, val_rows)
+        history.append((i, reg, float(model.summary.meanSquaredError), val))
+        if best is None or (val is not None and (best_loss is None or val < best_loss)):
+            best, best_loss, since_best = model, val, 0
+        else:
+            since_best += 1
+            if since_best >= patience:
+                break
+    train_rows.unpersist()
+    val_rows.unpersist()
+    return PooledForecaster(means, best, history)
 
 
 def mean_of_first_feature(x: Column) -> Column:

@@ -123,15 +123,16 @@ def stored_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the pooled forecaster, store it with its loss history and the test
-    predictions, and return the predictions."""
+    """Fit the pooled forecaster, store its coefficients, its loss per round
+    and the test predictions, and return the predictions."""
     samples = stored_samples(spark, data_dir)
     model = fc.train_pooled(samples)
     key = _key(spark, data_dir)
-    model.write().overwrite().save(f"{work_dir(spark)}/models/pooled_{key}")
+    model.model.write().overwrite().save(f"{work_dir(spark)}/models/pooled_{key}")
     store = table_store(spark)
-    store.replace(f"pooled_loss_history_{key}", fc.loss_history(model, samples))
-    predictions = fc.predict_with(model, samples.filter(F.col("split") == "test"))
+    store.replace(f"pooled_means_{key}", model.means)
+    store.replace(f"pooled_loss_history_{key}", model.loss_history(spark))
+    predictions = model.predict(samples.filter(F.col("split") == "test"))
     return store.replace(f"pooled_predictions_{key}", predictions)
 
 

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from equilens.operators.forecast import batch_predict, evaluate_mse, fit_per_ticker, predict_with, train_pooled
+from equilens.operators.forecast import batch_predict, evaluate_mse, fit_per_ticker, train_pooled
 
 
 def planted_samples(spark, n=120):
@@ -31,10 +31,11 @@ def _mse_vs_mean(spark, predictions, samples):
 def test_pooled_model_beats_per_ticker_mean(spark):
     samples = planted_samples(spark)
     model = train_pooled(samples)
-    preds = predict_with(model, samples.filter(F.col("split") == "test"))
+    preds = model.predict(samples.filter(F.col("split") == "test"))
     mse, baseline = _mse_vs_mean(spark, preds, samples)
     assert mse < baseline
-    again = predict_with(train_pooled(samples), samples.filter(F.col("split") == "test"))
+    assert len(model.history) >= 2
+    again = train_pooled(samples).predict(samples.filter(F.col("split") == "test"))
     assert sorted(r.prediction for r in preds.collect()) == sorted(r.prediction for r in again.collect())
 
 
@@ -50,3 +51,14 @@ def test_per_ticker_models_and_fixed_model(spark):
     assert abs(got.prediction - want) < 1e-12
     overall = {r.ticker: r for r in evaluate_mse(fixed).collect()}
     assert overall["_all_"].n_test == overall["A"].n_test + overall["B"].n_test
+
+
+def test_pooled_job_beats_mean_on_landed_tables(spark, data_root):
+    from equilens.plans import forecast
+
+    data = f"{data_root}/sf0.01"
+    preds = forecast.forecast_train_score(spark, data)
+    samples = forecast.stored_samples(spark, data)
+    mse, baseline = _mse_vs_mean(spark, preds, samples)
+    assert preds.count() == samples.filter(F.col("split") == "test").count()
+    assert mse <= baseline
