@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import refresh
+
 PRICE_KEYS = ["ticker", "date"]
 CLEAN_PRICE_COLUMNS = [
     "ticker", "company_id", "date", "close", "adj_close", "dividend", "volume", "shares_outstanding",
@@ -112,13 +114,7 @@ def union_refresh(history: DataFrame | None, new: DataFrame, columns=REFRESH_COL
 def unseen_rows(history: DataFrame, new: DataFrame, columns=REFRESH_COLUMNS) -> DataFrame:
     """Distinct rows of ``new`` that ``history`` lacks, comparing whole rows
     with NULLs equal: what a refresh must append to an already distinct table."""
-    n = new.select(*columns).distinct().alias("_n")
-    h = history.select(*columns).alias("_h")
-    cond = None
-    for c in columns:
-        eq = F.col(f"_n.{c}").eqNullSafe(F.col(f"_h.{c}"))
-        cond = eq if cond is None else cond & eq
-    return n.join(h, cond, "left_anti").select(*[F.col(f"_n.{c}").alias(c) for c in columns])
+    return refresh.unseen_rows(history.select(*columns), new.select(*columns))
 
 
 def missing_days(history: DataFrame, updates: DataFrame) -> DataFrame:

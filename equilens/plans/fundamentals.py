@@ -22,6 +22,7 @@ from ..operators import classification as cls
 from ..operators import panel as pnl
 from ..operators import peers as prs
 from ..operators import prices as prc
+from ..operators import refresh
 from ..operators import statements as stm
 from ..operators.scoring import SIGNALS, piotroski_f_score
 from ..operators.series import with_positions
@@ -346,29 +347,21 @@ def fundamentals_trimmed_refresh(
 ) -> DataFrame:
     """Rebuild from full history, deliver days from ``since`` on, and merge
     them into the stored comparables table (rows equal in every column kept
-    once). Maps cannot be compared, so the merge compares their entries."""
+    once, maps compared entry by entry). Rows the table already holds are
+    not written again; only unseen rows are appended."""
     trimmed = comparables_table(spark, data_dir, panel=saved_panel(spark, data_dir)).filter(
         F.col("date") >= F.to_date(F.lit(since))
     )
     store = table_store(spark)
     name = table or f"comparables_{_run_key(data_dir)}"
     history = store.read_or_none(name)
-    merged = trimmed if history is None else history.unionByName(trimmed)
-    merged = _distinct_with_maps(merged)
-    store.replace(name, merged, cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
+    if history is None:
+        store.replace(name, refresh.distinct_rows(trimmed), cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
+    else:
+        store.append(name, refresh.unseen_rows(history, trimmed), sort_within=["ticker", "date"])
     return trimmed
 
 
-def _distinct_with_maps(df: DataFrame) -> DataFrame:
-    """Whole-row distinct for rows holding map columns (compared entry-wise)."""
-    maps = [f.name for f in df.schema.fields if f.dataType.typeName() == "map"]
-    keyed = df.select(
-        "*", *[F.map_entries(F.col(m)).alias(f"_e_{m}") for m in maps]
-    )
-    other = [c for c in df.columns if c not in maps]
-    return keyed.dropDuplicates([*other, *[f"_e_{m}" for m in maps]]).select(*df.columns)
-
-
 def table_overwrite(
     spark: SparkSession, data_dir: str, name: str | None = None, tickers: Sequence[str] | None = None
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import news as nws
+from ..operators import refresh
 from ..operators import tones as tns
 from ..session import table_store
 from ..sources import read_landed
@@ -164,16 +165,17 @@ def tone_history_refresh(
     store = table_store(spark)
     name = table or f"tone_history_{_run_key(data_dir, cutoff)}"
     history = store.read_or_none(name)
-    if history is None:
-        history = daily_tone_table(
-            spark,
-            data_dir,
-            articles=nws.clean_articles(articles.filter(F.col("fetched_at") < cut)),
-            raw_replies=raw_replies.filter(F.col("requested_at") < cut),
-        )
     new = daily_tone_table(spark, data_dir)
-    merged = history.unionByName(new).distinct()
-    return store.replace(name, merged, sort_within=nws.TEXT_KEYS)
+    if history is not None:
+        # The stored history is free of repeats: append only unseen rows.
+        return store.append(name, refresh.unseen_rows(history, new), sort_within=nws.TEXT_KEYS)
+    first = daily_tone_table(
+        spark,
+        data_dir,
+        articles=nws.clean_articles(articles.filter(F.col("fetched_at") < cut)),
+        raw_replies=raw_replies.filter(F.col("requested_at") < cut),
+    )
+    return store.replace(name, first.unionByName(new).distinct(), sort_within=nws.TEXT_KEYS)
 
 
 def create_table_as(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
