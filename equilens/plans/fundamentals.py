@@ -25,7 +25,7 @@ from ..operators import prices as prc
 from ..operators import refresh
 from ..operators import statements as stm
 from ..operators.scoring import SIGNALS, piotroski_f_score
-from ..operators.series import with_positions
+from ..operators.series import with_history, with_positions
 from ..session import shared_dir, table_store
 from ..sources import STATEMENT_TABLES, read_landed, table_path
 
@@ -463,3 +463,21 @@ def f_score_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("f_score") - F.lag("f_score").over(by_quarter)).alias("f_score_change"),
         F.filter(F.array(*flipped), lambda x: x.isNotNull()).alias("changed_signals"),
     )
+
+
+def dividend_coverage_alerts(spark: SparkSession, data_dir: str, threshold: float = 1.5) -> DataFrame:
+    """Stock-days whose earnings coverage of dividends falls below
+    ``threshold`` when it was at or above it on the stock's previous panel
+    day: dividends newly at risk of not being covered by earnings."""
+    panel = saved_panel(spark, data_dir)
+    coverage = panel.select(
+        "ticker",
+        "date",
+        "sector",
+        F.try_divide(F.col("net_income_common"), -F.col("dividends_paid")).alias("earnings_coverage"),
+    )
+    hist = with_history(coverage, ["ticker"], "date", ["earnings_coverage"], 1)
+    prev = F.col("earnings_coverage__prev1")
+    return hist.filter((F.col("earnings_coverage") < threshold) & (prev >= threshold)).select(
+        "ticker", "date", "sector", "earnings_coverage", prev.alias("previous_coverage")
+    )

@@ -519,5 +519,9 @@ ORACLES: dict[str, str] = {
         + ", ".join(f"CASE WHEN {s} <> lag({s}) OVER w THEN '{s}' END" for s in ['signal_roa', 'signal_cash_flow', 'signal_roa_change', 'signal_accrual', 'signal_leverage', 'signal_liquidity', 'signal_shares', 'signal_margin', 'signal_turnover'])
         + "], lambda x: x IS NOT NULL) AS changed_signals FROM scored WINDOW w AS (PARTITION BY ticker ORDER BY report_date)"
     ),
+    "dividend_coverage_alerts": FUNDAMENTALS
+    + f", cov AS (SELECT ticker, date, sector, {_div('net_income_common', '-dividends_paid')} AS earnings_coverage "
+    "FROM panel), prev AS (SELECT *, lag(earnings_coverage) OVER (PARTITION BY ticker ORDER BY date) AS previous_coverage "
+    "FROM cov) SELECT * FROM prev WHERE earnings_coverage < 1.5 AND previous_coverage >= 1.5",
     "loss_history_summary": _LOSS + "SELECT * FROM summary",
 }

@@ -35,6 +35,7 @@ QUERIES = {
     "loss_history_summary": forecast.loss_history_summary,
     "sector_valuation_rank": fundamentals.sector_valuation_rank,
     "f_score_signal_changes": fundamentals.f_score_signal_changes,
+    "dividend_coverage_alerts": fundamentals.dividend_coverage_alerts,
 }
 
 
