@@ -42,7 +42,7 @@ def _code_digest() -> str:
 _CODE = _code_digest()
 
 
-def _run_key(data_dir: str, *parts) -> str:
+def run_key(data_dir: str, *parts) -> str:
     """A stable name for results derived from one input folder."""
     digest = hashlib.sha1("|".join([data_dir.rstrip("/"), *map(str, parts)]).encode()).hexdigest()
     return digest[:16]
@@ -61,7 +61,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str])
         while files.hasNext():
             st = files.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return _run_key(data_dir, *parts)
+    return run_key(data_dir, *parts)
 
 
 FUNDAMENTAL_INPUTS = ["share_prices", "cashflow_ttm", "income_ttm", "balance_ttm", "companies", "industries"]
@@ -167,7 +167,7 @@ def prices_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily prices; rows without a close are stored apart with their reason."""
     raw = raw_prices(spark, data_dir)
     store = table_store(spark)
-    key = _run_key(data_dir)
+    key = run_key(data_dir)
     store.replace(f"price_quarantine_{key}", prc.price_quarantine(raw))
     return store.replace(f"clean_prices_{key}", prc.clean_prices(raw), sort_within=["ticker", "date"])
 
@@ -176,7 +176,7 @@ def statements_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per statement table: rows read, quarantined, repeated, superseded and kept.
     The clean tables and the quarantined rows are stored."""
     store = table_store(spark)
-    key = _run_key(data_dir)
+    key = run_key(data_dir)
     counts = []
     for name, table in STATEMENT_TABLES.items():
         raw = read_landed(spark, data_dir, table)
@@ -338,7 +338,7 @@ def fundamentals_comparables_build(spark: SparkSession, data_dir: str, table: st
     statements_ingest_validate(spark, data_dir)
     panel = saved_panel(spark, data_dir)
     comp = comparables_table(spark, data_dir, panel=panel)
-    name = table or f"comparables_{_run_key(data_dir)}"
+    name = table or f"comparables_{run_key(data_dir)}"
     return table_store(spark).replace(name, comp, cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
 
 
@@ -353,7 +353,7 @@ def fundamentals_trimmed_refresh(
         F.col("date") >= F.to_date(F.lit(since))
     )
     store = table_store(spark)
-    name = table or f"comparables_{_run_key(data_dir)}"
+    name = table or f"comparables_{run_key(data_dir)}"
     history = store.read_or_none(name)
     if history is None:
         store.replace(name, refresh.distinct_rows(trimmed), cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
@@ -366,7 +366,7 @@ def table_overwrite(
     spark: SparkSession, data_dir: str, name: str | None = None, tickers: Sequence[str] | None = None
 ) -> DataFrame:
     """Replace a stored table with the current comparables of the chosen stocks."""
-    name = name or f"comparables_selected_{_run_key(data_dir)}"
+    name = name or f"comparables_selected_{run_key(data_dir)}"
     comp = ticker_comparables(spark, data_dir, tickers)
     return table_store(spark).replace(name, comp, cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
 
@@ -374,7 +374,7 @@ def table_overwrite(
 def stored_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored comparables table, built first when missing."""
     store = table_store(spark)
-    name = f"comparables_{_run_key(data_dir)}"
+    name = f"comparables_{run_key(data_dir)}"
     existing = store.read_or_none(name)
     return existing if existing is not None else fundamentals_comparables_build(spark, data_dir)
 
@@ -404,7 +404,7 @@ def last_rows_per_ticker(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 def sorted_panel_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the panel range-partitioned and sorted by (ticker, date), so a
     stock's rows sit in few files in order; return it as read back."""
-    name = f"panel_sorted_{_run_key(data_dir)}"
+    name = f"panel_sorted_{run_key(data_dir)}"
     return table_store(spark).replace(
         name, saved_panel(spark, data_dir), cluster_by=["ticker", "date"], sort_within=["ticker", "date"]
     )

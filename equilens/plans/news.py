@@ -20,7 +20,7 @@ from ..operators import refresh
 from ..operators import tones as tns
 from ..session import table_store
 from ..sources import read_landed
-from .fundamentals import _run_key, input_fingerprint, saved_panel
+from .fundamentals import run_key, input_fingerprint, saved_panel
 
 
 def clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def news_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     unreadable publication times."""
     raw = read_landed(spark, data_dir, "news_articles")
     store = table_store(spark)
-    key = _run_key(data_dir)
+    key = run_key(data_dir)
     store.replace(f"news_ingest_counts_{key}", nws.ingest_counts(raw))
     clean = nws.clean_articles(raw).select(*nws.CLEAN_ARTICLE_COLUMNS)
     return store.replace(f"clean_articles_{key}", clean, sort_within=["ticker", "request_date"])
@@ -117,7 +117,7 @@ def tone_responses_ingest_validate(spark: SparkSession, data_dir: str) -> DataFr
     their reason, beside counts of replies kept, superseded and quarantined."""
     validated = tns.validated_replies(read_landed(spark, data_dir, "tone_responses"))
     store = table_store(spark)
-    key = _run_key(data_dir)
+    key = run_key(data_dir)
     store.replace(f"tone_quarantine_{key}", validated.filter(F.col("reason").isNotNull()).drop("tones"))
     store.replace(f"tone_reply_counts_{key}", tns.reply_counts(validated))
     clean = tns.clean_replies(validated)
@@ -147,7 +147,7 @@ def news_tone_daily_build(spark: SparkSession, data_dir: str, table: str | None
     version is complete. Returns the table as read back."""
     news_ingest_validate(spark, data_dir)
     tone_responses_ingest_validate(spark, data_dir)
-    name = table or f"daily_tones_{_run_key(data_dir)}"
+    name = table or f"daily_tones_{run_key(data_dir)}"
     return table_store(spark).replace(
         name, daily_tone_table(spark, data_dir), cluster_by=nws.TEXT_KEYS, sort_within=nws.TEXT_KEYS
     )
@@ -163,7 +163,7 @@ def tone_history_refresh(
     articles = read_landed(spark, data_dir, "news_articles")
     raw_replies = read_landed(spark, data_dir, "tone_responses")
     store = table_store(spark)
-    name = table or f"tone_history_{_run_key(data_dir, cutoff)}"
+    name = table or f"tone_history_{run_key(data_dir, cutoff)}"
     history = store.read_or_none(name)
     new = daily_tone_table(spark, data_dir)
     if history is not None:
@@ -181,7 +181,7 @@ def tone_history_refresh(
 def create_table_as(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Store the daily tone table under a new name; fails if the name is taken."""
     # Without a name each call stores a new table of its own.
-    name = name or f"daily_tones_created_{_run_key(data_dir)}_{uuid.uuid4().hex[:12]}"
+    name = name or f"daily_tones_created_{run_key(data_dir)}_{uuid.uuid4().hex[:12]}"
     store = table_store(spark)
     return store.create(name, saved_daily_tones(spark, data_dir), sort_within=nws.TEXT_KEYS)
 
@@ -281,4 +281,4 @@ def score_text_batches(spark: SparkSession, data_dir: str, max_terms: int = 100_
     for row in lexicon.select(F.lower(F.trim("term")).alias("t"), "tone_id", "weight").distinct().collect():
         terms.setdefault(row.t, []).append((row.tone_id, row.weight))
     out = score_texts_in_batches(texts(spark, data_dir), lexicon_scorer_factory(terms))
-    return table_store(spark).replace(f"tone_replies_scored_{_run_key(data_dir)}", out)
+    return table_store(spark).replace(f"tone_replies_scored_{run_key(data_dir)}", out)

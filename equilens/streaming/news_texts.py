@@ -70,9 +70,9 @@ def current_texts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def news_stream_daily_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the news search results and store the current daily texts."""
-    from ..plans.fundamentals import _run_key
+    from ..plans.fundamentals import run_key
 
-    key = _run_key(data_dir)
+    key = run_key(data_dir)
     state = f"{work_dir(spark)}/streams/news_texts_{key}"
     run_news_stream(spark, data_dir, state)
     return table_store(spark).replace(f"daily_texts_streamed_{key}", current_texts(spark, state))

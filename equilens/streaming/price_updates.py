@@ -47,9 +47,9 @@ def price_updates_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
     Progress lives under the shared folder, so a stopped run resumes where
     it left off."""
-    from ..plans.fundamentals import _run_key
+    from ..plans.fundamentals import run_key
 
-    key = _run_key(data_dir)
+    key = run_key(data_dir)
     state = f"{work_dir(spark)}/streams/price_updates_{key}"
     run_price_stream(spark, data_dir, state)
     return table_store(spark).replace(
