@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import news as nws
+from ..operators import panel as pnl
 from ..operators import refresh
 from ..operators import tones as tns
+from ..operators.series import with_history
 from ..session import table_store
 from ..sources import read_landed
 from .fundamentals import run_key, input_fingerprint, saved_panel
@@ -282,3 +284,31 @@ def score_text_batches(spark: SparkSession, data_dir: str, max_terms: int = 100_
         terms.setdefault(row.t, []).append((row.tone_id, row.weight))
     out = score_texts_in_batches(texts(spark, data_dir), lexicon_scorer_factory(terms))
     return table_store(spark).replace(f"tone_replies_scored_{run_key(data_dir)}", out)
+
+
+def _correlation(x: str, y: str):
+    """Pearson correlation, NULL when either side does not vary (Spark's
+    ``corr`` divides by zero there under ANSI mode)."""
+    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+
+
+def tone_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock, the correlation of each tone of a trading day's news (0 on
+    days without news) with the stock's return on its next trading day.
+
+    Correlations are aggregated per stock with partial aggregation; the
+    one-day shift uses the month-pieced series operator.
+    """
+    returns = pnl.with_returns(saved_panel(spark, data_dir)).select("ticker", "date", "daily_return")
+    features = tns.daily_tone_features(saved_daily_tones(spark, data_dir)).select(
+        F.col("ticker").alias("_t"), F.col("text_date").alias("date"), *tns.DEFAULT_TONES
+    )
+    days = returns.withColumn("_t", nws.normal_ticker()).join(features, ["_t", "date"], "left").select(
+        "ticker", "date", "daily_return", *[F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in tns.DEFAULT_TONES]
+    )
+    shifted = with_history(days, ["ticker"], "date", list(tns.DEFAULT_TONES), 1)
+    paired = shifted.filter(F.col(f"{tns.DEFAULT_TONES[0]}__prev1").isNotNull())
+    return paired.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        *[_correlation(f"{t}__prev1", "daily_return").alias(f"corr_{t}") for t in tns.DEFAULT_TONES],
+    )

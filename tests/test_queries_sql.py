@@ -31,6 +31,7 @@ QUERIES = {
     "daily_news_text": news.daily_news_text,
     "parse_tone_responses": news.parse_tone_responses,
     "join_text_tones": news.join_text_tones,
+    "tone_return_correlation": news.tone_return_correlation,
     "news_coverage_daily": news.news_coverage_daily,
     "loss_history_summary": forecast.loss_history_summary,
     "sector_valuation_rank": fundamentals.sector_valuation_rank,
