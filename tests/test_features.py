@@ -1,8 +1,5 @@
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from equilens.operators.features import chronological_split, minmax_fit, minmax_scale, sliding_sequences
 
 

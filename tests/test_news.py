@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from equilens.operators.news import clean_articles, daily_texts, flatten_articles, parse_published
 from equilens.operators.tones import clean_replies, join_text_tones, lexicon_scores, pivot_tones, validated_replies
 
