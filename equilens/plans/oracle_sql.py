@@ -169,7 +169,7 @@ _TOTALS = ["volume", "market_cap", *FILING_MEASURES]
 
 def _level(level: str, key: str | None) -> str:
     sums = ", ".join(
-        f"coalesce(sum({c}), 0) AS {c}" if c == "volume" else f"coalesce(sum({c}), 0.0) AS {c}" for c in _TOTALS
+        f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}" if c == "volume" else f"coalesce(sum({c}), 0.0) AS {c}" for c in _TOTALS
     )
     peer = "'all'" if key is None else key
     group = "date" if key is None else f"{key}, date"
