@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PIECE_BYTES = 4 << 20
 
@@ -29,5 +32,28 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             start = end
 
 
-def column(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(name).to_numpy(zero_copy_only=False)
+def add_columns(
+    rows: DataFrame, added: str, compute: Callable[[pa.RecordBatch], list[pa.Array]], text: str = "text", most: int = PIECE_BYTES
+) -> DataFrame:
+    """``rows`` with the columns ``added`` (a DDL string), which ``compute`` returns for a piece of rows.
+
+    Columns of ``rows`` that have such a name, in any case, are replaced.
+    """
+    new = StructType.fromDDL(added)
+    names = {f.name.lower() for f in new}
+    kept = [i for i, f in enumerate(rows.schema) if f.name.lower() not in names]
+    schema = StructType([rows.schema[i] for i in kept] + list(new))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, text, most):
+            yield pa.RecordBatch.from_arrays([piece.column(i) for i in kept] + compute(piece), names=schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows at most, picked by a hash of ``key``; all rows when there are no more."""
+    n = rows.count()
+    if n <= most:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < 1_000_000 * most // n)
