@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir, work_dir
-from . import decontamination, language, main_text, neighbours, packing, sharding, token_files, toxicity
+from . import decontamination, language, main_text, neighbours, packing, repeats, sharding, similar_sets, token_files, toxicity
 from .batches import bounded_sample
 
 
@@ -84,3 +84,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of documents that share three quarters of its five-word shingles."""
+    return similar_sets.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages that occur earlier are cut."""
+    left = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
