@@ -1,15 +1,16 @@
 """Documents whose word shingles overlap by a Jaccard similarity of 0.75 or more.
 
 An exact set-similarity join through an inverted index. Shingles have one order,
-frequent ones last; two sets that similar share a shingle among the first
+the most frequent last; two sets that similar share a shingle among the first
 quarter of each, so only those are indexed. Relations between sets are used to
 skip work:
 
 * equal sets are one set, whose links all its documents inherit;
 * index lists are ordered by set size, and the block of sets too large for a
   set is skipped by position;
-* the lists of frequent shingles are compared only across groups that earlier
-  links have not already joined: within one, the answer is known.
+* in the lists of frequent shingles each set is first compared with the most
+  typical one, and then only with sets outside the group it was linked to:
+  within the group, the answer is known.
 """
 
 from __future__ import annotations
@@ -63,7 +64,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _frequent(documents: DataFrame) -> np.ndarray:
+def _frequent(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent shingles, sorted, and how often the sample has each."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             shingles, n = np.unique(np.concatenate(shingle_sets(piece.column("text"))), return_counts=True)
@@ -72,48 +75,54 @@ def _frequent(documents: DataFrame) -> np.ndarray:
     found = (
         bounded_sample(documents, "doc_id", SAMPLE_ROWS).mapInArrow(count, "shingle long, n long")
         .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_ROWS)
-        .orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toPandas()
+        .orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas()
     )
-    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+    shingles = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found["n"].to_numpy(np.int64)[order]
 
 
 def _index(frequent: Broadcast):
-    """Rows (shingle, set_id, size, rare, frequent) for the first quarter of each set's shingles."""
+    """Rows (shingle, set_id, size, rare, place) for the first quarter of each set's shingles.
+
+    ``rare`` is the number of those that are not frequent, which come first.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value
+        known, counts = frequent.value
         seen: set[int] = set()  # the sets of this task: one row for each, however many documents have it
         for piece in pieces(batches):
-            kept: list[tuple[int, int, int, np.ndarray, np.ndarray]] = []
+            kept: list[tuple[int, int, int, np.ndarray]] = []
             for shingles in shingle_sets(piece.column("text")):
                 if not len(shingles) or (own := _set_id(shingles)) in seen:
                     continue
                 seen.add(own)
                 often = np.zeros(len(shingles), bool)
                 if len(known):
-                    often = known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
+                    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                    often = known[at] == shingles
                 first = len(shingles) - least_common(len(shingles)) + 1
                 rare = shingles[~often][:first]
-                last = shingles[often][: first - len(rare)]
-                kept.append((own, len(shingles), len(rare), np.concatenate([rare, last]), np.arange(first) >= len(rare)))
+                last = shingles[often][np.argsort(counts[at[often]], kind="stable")][: first - len(rare)] if often.any() else rare[:0]
+                kept.append((own, len(shingles), len(rare), np.concatenate([rare, last])))
             if kept:
                 n = [len(k[3]) for k in kept]
                 columns = [pa.array(np.concatenate([k[3] for k in kept]).view(np.int64))]
                 columns += [pa.array(np.repeat(np.array([k[i] for k in kept], np.int64), n)) for i in range(3)]
-                columns.append(pa.array(np.concatenate([k[4] for k in kept])))
-                yield pa.RecordBatch.from_arrays(columns, names=["shingle", "set_id", "size", "rare", "frequent"])
+                columns.append(pa.array(np.concatenate([np.arange(k) for k in n])))
+                yield pa.RecordBatch.from_arrays(columns, names=["shingle", "set_id", "size", "rare", "place"])
 
     return run
 
 
-LISTED = "frequent boolean, shingle long, a long, size_a long, rare_a long, b long, size_b long, rare_b long"
+LISTED = "shingle long, a long, size_a long, rare_a long, place_a long, b long, size_b long, rare_b long, place_b long"
 
 
 def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs within each list of an index sorted by shingle and size.
 
     Sets too different in size are skipped. The list of a frequent shingle gives
-    the pairs of neighbours in it, and its own rows (with b null) for later.
+    each set's pair with its most typical one, and its rows (b null) for later.
     """
 
     def listed(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -124,24 +133,29 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alone[1:] &= ~same
         alone[:-1] &= ~same
         rows = rows[~alone]
-        often = rows[:, 4] == 1
+        often = rows[:, 4] >= rows[:, 3]
         if often.any():
             own = rows[often]
-            none = pa.nulls(len(own), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(own[:, 4] == 1), *(pa.array(own[:, i]) for i in range(4)), none, none, none], names=names)
+            yield pa.RecordBatch.from_arrays([*(pa.array(own[:, i]) for i in range(5)), *[pa.nulls(len(own), pa.int64())] * 4], names=names)
+            # The set with fewest rare shingles is most like all others of its list.
+            order = np.lexsort((own[:, 1], own[:, 3], own[:, 0]))
+            opens = np.append(True, np.diff(own[order, 0]) != 0)
+            centre = own[order[opens]][np.cumsum(np.append(True, np.diff(own[:, 0]) != 0)) - 1]
+            yield from paired(own, centre)
+        rows = rows[~often]
         at, gap = np.arange(len(rows)), 1
         while len(at):
             at = at[at + gap < len(rows)]
-            at = at[(rows[at, 0] == rows[at + gap, 0]) & (rows[at, 2] >= least_common_of(rows[at + gap, 2])) & ((gap == 1) | (rows[at, 4] == 0))]
-            a, b = rows[at], rows[at + gap]
-            other = a[:, 1] != b[:, 1]
-            a, b = a[other], b[other]
-            swap = a[:, 1] > b[:, 1]
-            a[swap], b[swap] = b[swap], a[swap]
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(a[:, 4] == 1), *(pa.array(a[:, i]) for i in range(4)), *(pa.array(b[:, i]) for i in range(1, 4))], names=names)
+            at = at[(rows[at, 0] == rows[at + gap, 0]) & (rows[at, 2] >= least_common_of(rows[at + gap, 2]))]
+            yield from paired(rows[at], rows[at + gap])
             gap += 1
 
+    def paired(a: np.ndarray, b: np.ndarray) -> Iterator[pa.RecordBatch]:
+        swap = (a[:, 1] > b[:, 1])[:, None]
+        a, b = np.where(swap, b, a)[a[:, 1] != b[:, 1]], np.where(swap, a, b)[a[:, 1] != b[:, 1]]
+        if len(a):
+            yield pa.RecordBatch.from_arrays([*(pa.array(a[:, i]) for i in range(5)), *(pa.array(b[:, i]) for i in range(1, 5))], names=names)
+
     names = [c.split()[0] for c in LISTED.split(", ")]
     held = np.zeros((0, 5), np.int64)
     for batch in batches:
@@ -179,14 +193,17 @@ def _verify(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFram
     return named.join(text_a, "doc_a").join(text_b, "doc_b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
-def _possible(pairs: DataFrame, listed: str) -> DataFrame:
-    """Pairs that share enough of the listed shingles to be similar.
+def _possible(pairs: DataFrame) -> DataFrame:
+    """Pairs that share enough of their rare indexed shingles to be similar.
 
-    Whatever else the two have in common lies beyond the listed shingles of one.
+    Whatever else the two have in common lies beyond those shingles of one.
     """
     grouped = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"), *(F.first(c).alias(c) for c in ("size_a", "size_b", "rare_a", "rare_b")))
-    rest = F.greatest(F.expr(f"size_a - {listed.format('a')}"), F.expr(f"size_b - {listed.format('b')}"))
-    return grouped.where((F.col("common") + rest) * 7 >= (F.col("size_a") + F.col("size_b")) * 3).select("a", "b")
+    return grouped.where("7 * (common + greatest(size_a - rare_a, size_b - rare_b)) >= 3 * (size_a + size_b)").select("a", "b")
+
+
+# The first shingle that two similar sets share has room after it, in both, for all they must have in common.
+EARLY = "7 * (least(size_a - place_a, size_b - place_b)) >= 3 * (size_a + size_b)"
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -202,22 +219,21 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     described = documents.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long").checkpoint()
     sets = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents))
-    index = documents.mapInArrow(_index(frequent), "shingle long, set_id long, size long, rare long, frequent boolean")
+    index = documents.mapInArrow(_index(frequent), "shingle long, set_id long, size long, rare long, place long")
     listed = index.repartition("shingle").sortWithinPartitions("shingle", "size", "set_id").mapInArrow(_lists, LISTED).checkpoint()
 
-    rare = _possible(listed.where("not frequent and b is not null"), "rare_{}")
-    neighbours = listed.where("frequent and b is not null").select("a", "b").distinct()
-    links = _verify(rare.union(neighbours).distinct(), documents, sets).checkpoint()
+    rare = _possible(listed.where("place_a < rare_a and b is not null"))
+    typical = listed.where("place_a >= rare_a and b is not null").where(EARLY).select("a", "b").distinct()
+    links = _verify(rare.union(typical).distinct(), documents, sets).checkpoint()
     groups = components(links)
 
     # The lists of frequent shingles, across the groups found so far.
-    rows = listed.where("b is null").select("shingle", "a", "size_a", "rare_a").distinct()
+    rows = listed.where("b is null").select("shingle", "a", "size_a", "place_a")
     rows = rows.join(groups.withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     several = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
     rows = rows.join(several, "shingle").checkpoint()
-    others = rows.select("shingle", *(F.col(c).alias(d) for c, d in (("a", "b"), ("size_a", "size_b"), ("rare_a", "rare_b"), ("component", "other"))))
-    across = rows.join(others, "shingle").where("a < b and component != other and 4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)")
-    more = _possible(across, "(size_{0} - ceil(3 * size_{0} / 4) + 1 - rare_{0})")
+    others = rows.select("shingle", *(F.col(c).alias(d) for c, d in (("a", "b"), ("size_a", "size_b"), ("place_a", "place_b"), ("component", "other"))))
+    more = rows.join(others, "shingle").where("a < b and component != other").where(EARLY).select("a", "b").distinct()
     links = links.union(_verify(more, documents, sets)).checkpoint()
 
     # Back to documents: each set stands for its smallest doc_id.
