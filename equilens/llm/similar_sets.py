@@ -15,6 +15,7 @@ skip work:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import shared_dir, work_dir
 from .batches import bounded_sample, pieces
 from .links import components
 from .words import Words, run_hashes
@@ -172,8 +173,8 @@ def least_common_of(sizes: np.ndarray) -> np.ndarray:
     return -(-3 * sizes // 4)
 
 
-def _verify(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs a, b of sets whose documents' texts really are that similar."""
+def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs a, b of sets whose texts really are that similar."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text_a", 1 << 20):
@@ -186,11 +187,9 @@ def _verify(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFram
                 same.append(meant and 100 * common >= 75 * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([piece.column("a"), piece.column("b")], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    named = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("first_id").alias("doc_a")), "a")
-    named = named.join(sets.select(F.col("set_id").alias("b"), F.col("first_id").alias("doc_b")), "b")
-    text_a = documents.select(F.col("doc_id").alias("doc_a"), F.col("text").alias("text_a"))
-    text_b = documents.select(F.col("doc_id").alias("doc_b"), F.col("text").alias("text_b"))
-    return named.join(text_a, "doc_a").join(text_b, "doc_b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    text_a = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
+    text_b = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(text_a, "a").join(text_b, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
@@ -224,7 +223,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
     rare = _possible(listed.where("place_a < rare_a and b is not null"))
     typical = listed.where("place_a >= rare_a and b is not null").where(EARLY).select("a", "b").distinct()
-    links = _verify(rare.union(typical).distinct(), documents, sets).checkpoint()
+    pairs = rare.union(typical).distinct().checkpoint()
+    # One text for each set that may be compared, stored once for both rounds.
+    wanted = pairs.select("a").union(pairs.select("b")).union(listed.where("b is null").select("a")).distinct()
+    path = f"{work_dir(documents.sparkSession)}/compared-texts-{uuid.uuid4().hex}"
+    wanted = wanted.join(sets, F.col("a") == F.col("set_id")).select("set_id", F.col("first_id").alias("doc_id"))
+    documents.join(wanted, "doc_id").select("set_id", "text").write.parquet(path)
+    texts = documents.sparkSession.read.schema("set_id long, text string").parquet(path)
+    links = _verify(pairs, texts).checkpoint()
     groups = components(links)
 
     # The lists of frequent shingles, across the groups found so far.
@@ -234,7 +240,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     rows = rows.join(several, "shingle").checkpoint()
     others = rows.select("shingle", *(F.col(c).alias(d) for c, d in (("a", "b"), ("size_a", "size_b"), ("place_a", "place_b"), ("component", "other"))))
     more = rows.join(others, "shingle").where("a < b and component != other").where(EARLY).select("a", "b").distinct()
-    links = links.union(_verify(more, documents, sets)).checkpoint()
+    links = links.union(_verify(more, texts)).checkpoint()
 
     # Back to documents: each set stands for its smallest doc_id.
     named = sets.select(F.col("set_id").alias("a"), F.col("first_id").alias("x"))
