@@ -36,14 +36,17 @@ class PooledForecaster:
     lowest validation loss is kept.
     """
 
-    def __init__(self, means: DataFrame, model: LinearRegressionModel, history: list[tuple]):
+    def __init__(self, means: DataFrame, overall: float, model: LinearRegressionModel, history: list[tuple]):
         self.means = means
+        self.overall = overall
         self.model = model
         self.history = history
 
     def predict(self, samples: DataFrame) -> DataFrame:
-        feats = samples.join(self.means, "ticker", "inner").select(
-            "ticker", "label_date", "y", "_mean", flat_vector().alias("features")
+        """A prediction for every sample; a stock without training samples starts from the mean of all."""
+        feats = samples.join(self.means, "ticker", "left").select(
+            "ticker", "label_date", "y", F.coalesce("_mean", F.lit(self.overall)).alias("_mean"),
+            flat_vector().alias("features"),
         )
         return self.model.transform(feats).select(
             "ticker", "label_date", "y", (F.col("_mean") + F.col("prediction")).alias("prediction")
@@ -63,12 +66,13 @@ def train_pooled(samples: DataFrame, path=PENALTY_PATH, patience: int = 30) -> P
     'validation' samples."""
     train = samples.filter(F.col("split") == "train")
     means = train.groupBy("ticker").agg(F.avg("y").alias("_mean"))
+    overall = train.agg(F.avg("y")).first()[0] or 0.0
 
     def rows(split: str) -> DataFrame:
         return (
             samples.filter(F.col("split") == split)
-            .join(means, "ticker", "inner")
-            .select(flat_vector().alias("features"), (F.col("y") - F.col("_mean")).alias("label"))
+            .join(means, "ticker", "left")
+            .select(flat_vector().alias("features"), (F.col("y") - F.coalesce("_mean", F.lit(overall))).alias("label"))
         )
 
     train_rows, val_rows = rows("train").cache(), rows("validation").cache()
@@ -89,7 +93,7 @@ def train_pooled(samples: DataFrame, path=PENALTY_PATH, patience: int = 30) -> P
                 break
     train_rows.unpersist()
     val_rows.unpersist()
-    return PooledForecaster(means, best, history)
+    return PooledForecaster(means, overall, best, history)
 
 
 def mean_of_first_feature(x: Column) -> Column:
@@ -142,52 +146,55 @@ def actual_vs_predicted(unscaled: DataFrame, model_rows: DataFrame) -> DataFrame
 
 PER_TICKER_SCHEMA = (
     "ticker string, label_date date, y double, prediction double, "
-    "train_loss double, val_loss double, test_mse double"
+    "train_loss double, val_loss double, test_mse double, reason string"
 )
 
 
 def ridge_trainer(x_train: np.ndarray, y_train: np.ndarray, alpha: float = 1e-2):
     """Default per-stock trainer: ridge regression on the flattened window."""
-    xt = np.hstack([x_train, np.ones((len(x_train), 1))])
+
+    def flat(x: np.ndarray) -> np.ndarray:
+        return np.hstack([x.reshape(len(x), -1), np.ones((len(x), 1))])
+
+    xt = flat(x_train)
     reg = alpha * np.eye(xt.shape[1])
     reg[-1, -1] = 0.0
     w = np.linalg.solve(xt.T @ xt + reg, xt.T @ y_train)
-    return lambda x: np.hstack([x, np.ones((len(x), 1))]) @ w
+    return lambda x: flat(x) @ w
 
 
 def fit_per_ticker(samples: DataFrame, trainer=ridge_trainer) -> DataFrame:
     """Train a separate model on each stock's samples, all stocks in parallel.
 
     ``trainer(x_train, y_train)`` returns a predict function; a user's
-    sequence model plugs in here. A stock's samples are bounded by its
+    sequence model plugs in here. Windows have the shape (samples, days,
+    features). A stock without training samples keeps its test rows, with a
+    NULL prediction and the reason. A stock's samples are bounded by its
     trading days, so one group fits in one task.
     """
 
     def per_stock(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("label_date")
-        x = np.array([np.concatenate(list(w)) for w in pdf["x"]], dtype=float)
+        x = np.array([np.stack(list(w)) for w in pdf["x"]], dtype=float)
         y = pdf["y"].to_numpy(dtype=float)
         split = pdf["split"].to_numpy()
         tr, va, te = split == "train", split == "validation", split == "test"
-        if tr.sum() == 0 or te.sum() == 0:
-            return pd.DataFrame(columns=PER_TICKER_SCHEMA_COLUMNS)
+        out = pdf.loc[te, ["ticker", "label_date", "y"]].copy()
+        if not tr.any() or not te.any():
+            return out.assign(prediction=None, train_loss=None, val_loss=None, test_mse=None, reason="no training samples")
         predict = trainer(x[tr], y[tr])
         pred = predict(x)
 
         def mse(mask):
             return float(np.mean((y[mask] - pred[mask]) ** 2)) if mask.any() else float("nan")
 
-        out = pdf.loc[te, ["ticker", "label_date", "y"]].copy()
         out["prediction"] = pred[te]
         out["train_loss"], out["val_loss"], out["test_mse"] = mse(tr), mse(va), mse(te)
-        return out
+        return out.assign(reason=None)
 
     return samples.groupBy("ticker").applyInPandas(per_stock, PER_TICKER_SCHEMA)
 
 
-PER_TICKER_SCHEMA_COLUMNS = ["ticker", "label_date", "y", "prediction", "train_loss", "val_loss", "test_mse"]
-
-
 # -- training logs ----------------------------------------------------------------
 
 def loss_history_summary(log: DataFrame) -> DataFrame:

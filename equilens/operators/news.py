@@ -177,11 +177,11 @@ def coverage_daily(clean: DataFrame) -> DataFrame:
     )
 
 
-def distinct_tickers_per_day(clean: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_tickers_per_day(clean: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Articles per search day, exact, and distinct tickers from an HLL sketch.
 
-    The sketch keeps exact lists for small counts and about 1.6% relative
-    error at lg_config_k 12; sketches merge across tasks, so a busy day is
+    The sketch keeps exact lists for small counts and about 0.4% relative
+    error at lg_config_k 16; sketches merge across tasks, so a busy day is
     not gathered in one place.
     """
     return clean.groupBy("request_date").agg(

@@ -1,127 +1,40 @@
-"""Row-order operations on time series, split by calendar month.
+"""Earlier rows and row numbers within each stock's daily series.
 
-A per-stock window (``Window.partitionBy("ticker")``) sends every row of a
-stock to one task; a stock holding a large share of the data would then stall
-a stage. Here each stock's series is cut into (stock, month) pieces instead.
-A piece holds at most one row per day, so its size is bounded by the calendar
-whatever the skew, and pieces of one stock spread over many tasks.
-
-What a row needs from earlier months comes from a small side table: the last
-few rows of each piece ("tails") and the row count of each piece. A window over
-that table per stock, bounded by the number of months in the stock's life,
-gives every piece its carry-in rows and the number of rows before it.
+Plain windows by stock. After cleaning a stock has one row per trading day,
+some 260 a year, so a window holds a few thousand rows at most; the data grows
+by stocks, which spread over the tasks. Steps that follow each other on the
+same keys share one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_piece"
-
-
-def month_piece(order_col: str) -> Column:
-    return F.trunc(F.col(order_col), "month")
-
-
-def _by_order(x: Column, y: Column) -> Column:
-    """Order carried rows by their order value only, so the carried values
-    may be maps, which Spark cannot compare."""
-    return F.when(x["_o"] < y["_o"], -1).when(x["_o"] > y["_o"], 1).otherwise(0)
-
 
 def with_history(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    cols: Sequence[str],
-    lags: int | Sequence[int],
-    *,
-    positions: bool = False,
-    piece: Column | None = None,
+    df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], lags: int | Sequence[int], *, positions: bool = False
 ) -> DataFrame:
     """Add the values of ``cols`` in earlier rows of the same series.
 
     ``lags`` is a list of offsets, or an int n meaning 1..n. For every column
     ``c`` and offset ``j`` the result holds ``c__prev{j}``: ``c`` in the j-th
     previous row of the same keys in ``order`` (NULL when there is none).
-    ``order`` must be unique within the keys and ``piece`` must not decrease
-    as ``order`` grows. With ``positions`` the result also holds ``_pos``
-    (0-based row number within the keys) and ``_count`` (rows of the keys).
+    With ``positions`` it also holds what ``with_positions`` adds.
     """
-    keys = list(keys)
-    cols = list(cols)
-    offsets = list(range(1, lags + 1)) if isinstance(lags, int) else sorted(set(lags))
-    depth = max(offsets)
-    piece = month_piece(order) if piece is None else piece
-    pieced = df.withColumn(BUCKET, piece)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(order)
-    base = pieced.select(
-        "*",
-        F.row_number().over(w).alias("_i"),
-        *[F.lag(c, j).over(w).alias(f"_in_{c}_{j}") for c in cols for j in offsets],
-    )
-    # The last `depth` rows of each piece and its size: an aggregate over at
-    # most one piece's rows per group.
-    rows = F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), *cols)), _by_order)
-    tails = pieced.groupBy(*keys, BUCKET).agg(
-        F.slice(rows, F.greatest(F.size(rows) - depth + 1, F.lit(1)), depth).alias("_tail"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    prior = Window.partitionBy(*keys).orderBy(BUCKET)
-    carried = F.array_sort(F.flatten(F.collect_list("_tail").over(prior.rowsBetween(-depth, -1))), _by_order)
-    side_cols = [
-        *keys,
-        BUCKET,
-        F.slice(carried, F.greatest(F.size(carried) - depth + 1, F.lit(1)), depth).alias("_carry"),
-    ]
-    if positions:
-        side_cols += [
-            F.coalesce(
-                F.sum("_n").over(prior.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias("_offset"),
-            F.sum("_n").over(Window.partitionBy(*keys)).alias("_count"),
-        ]
-    side = tails.select(*side_cols)
-    joined = base.join(side, [*keys, BUCKET], "left")
-    outs = []
-    for c in cols:
-        for j in offsets:
-            idx = F.size("_carry") - F.lit(j) + F.col("_i")
-            outs.append(
-                F.when(F.col("_i") > j, F.col(f"_in_{c}_{j}"))
-                .when(idx >= 1, F.element_at("_carry", idx)[c])
-                .alias(f"{c}__prev{j}")
-            )
-    extra = []
-    if positions:
-        extra = [(F.col("_offset") + F.col("_i") - 1).alias("_pos"), F.col("_count")]
-    return joined.select(*[F.col(c) for c in df.columns], *outs, *extra)
+    offsets = range(1, lags + 1) if isinstance(lags, int) else lags
+    rows = with_positions(df, keys, order) if positions else df
+    series = Window.partitionBy(*keys).orderBy(order)
+    return rows.select("*", *[F.lag(c, j).over(series).alias(f"{c}__prev{j}") for c in cols for j in offsets])
 
 
-def with_positions(
-    df: DataFrame, keys: Sequence[str], order: str, *, piece: Column | None = None
-) -> DataFrame:
-    """Add ``_pos`` (0-based row number within keys in ``order``) and ``_count``."""
-    keys = list(keys)
-    piece = month_piece(order) if piece is None else piece
-    pieced = df.withColumn(BUCKET, piece)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(order)
-    base = pieced.withColumn("_i", F.row_number().over(w))
-    counts = base.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    prior = Window.partitionBy(*keys).orderBy(BUCKET)
-    side = counts.select(
-        *keys,
-        BUCKET,
-        F.coalesce(F.sum("_n").over(prior.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "_offset"
-        ),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_count"),
-    )
-    return base.join(side, [*keys, BUCKET], "left").select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_offset") + F.col("_i") - 1).alias("_pos"),
-        F.col("_count"),
+def with_positions(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``_pos`` (0-based row number within keys in ``order``) and ``_count`` (rows of the keys)."""
+    series = Window.partitionBy(*keys)
+    return df.select(
+        "*",
+        (F.row_number().over(series.orderBy(order)) - 1).alias("_pos"),
+        F.count(F.lit(1)).over(series).alias("_count"),
     )

@@ -136,12 +136,12 @@ def forecast_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace(f"pooled_predictions_{key}", predictions)
 
 
-def fit_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.fit_per_ticker(stored_samples(spark, data_dir))
+def fit_per_ticker(spark: SparkSession, data_dir: str, trainer=fc.ridge_trainer) -> DataFrame:
+    return fc.fit_per_ticker(stored_samples(spark, data_dir), trainer)
 
 
-def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.batch_predict(stored_samples(spark, data_dir))
+def batch_predict(spark: SparkSession, data_dir: str, model=fc.mean_of_first_feature) -> DataFrame:
+    return fc.batch_predict(stored_samples(spark, data_dir), model)
 
 
 def evaluate_mse(spark: SparkSession, data_dir: str) -> DataFrame:

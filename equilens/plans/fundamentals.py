@@ -349,14 +349,16 @@ def fundamentals_trimmed_refresh(
     them into the stored comparables table (rows equal in every column kept
     once, maps compared entry by entry). Rows the table already holds are
     not written again; only unseen rows are appended."""
-    trimmed = comparables_table(spark, data_dir, panel=saved_panel(spark, data_dir)).filter(
-        F.col("date") >= F.to_date(F.lit(since))
-    )
+    full = comparables_table(spark, data_dir, panel=saved_panel(spark, data_dir))
+    recent = F.col("date") >= F.to_date(F.lit(since))
+    trimmed = full.filter(recent)
     store = table_store(spark)
     name = table or f"comparables_{run_key(data_dir)}"
     history = store.read_or_none(name)
     if history is None:
-        store.replace(name, refresh.distinct_rows(trimmed), cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
+        # Later reads take the stored table for the full history, so it starts as that.
+        stored = store.replace(name, full, cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
+        return stored.filter(recent)
     else:
         store.append(name, refresh.unseen_rows(history, trimmed), sort_within=["ticker", "date"])
     return trimmed

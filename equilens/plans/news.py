@@ -272,17 +272,19 @@ def lexicon_scorer_factory(terms: dict[str, list[tuple[str, float]]]):
     return make
 
 
-def score_text_batches(spark: SparkSession, data_dir: str, max_terms: int = 100_000) -> DataFrame:
-    """Score every daily text with the stand-in lexicon scorer in batches and
-    store the raw replies with their errors. The lexicon is a fixed-size
-    dimension; its size is checked before it is shipped to the tasks."""
-    lexicon = read_landed(spark, data_dir, "lexicon")
-    if lexicon.count() > max_terms:
-        raise ValueError("lexicon too large to ship to every task")
-    terms: dict[str, list[tuple[str, float]]] = {}
-    for row in lexicon.select(F.lower(F.trim("term")).alias("t"), "tone_id", "weight").distinct().collect():
-        terms.setdefault(row.t, []).append((row.tone_id, row.weight))
-    out = score_texts_in_batches(texts(spark, data_dir), lexicon_scorer_factory(terms))
+def score_text_batches(
+    spark: SparkSession, data_dir: str, make_scorer: Callable[[], Callable[[list[str]], list[dict]]] | None = None
+) -> DataFrame:
+    """Score every daily text in batches with an external scorer and store the
+    raw replies with their errors. Without one, a stand-in rates texts from the
+    lexicon, a dimension that does not grow with the data."""
+    if make_scorer is None:
+        terms: dict[str, list[tuple[str, float]]] = {}
+        lexicon = read_landed(spark, data_dir, "lexicon")
+        for row in lexicon.select(F.lower(F.trim("term")).alias("t"), "tone_id", "weight").distinct().collect():
+            terms.setdefault(row.t, []).append((row.tone_id, row.weight))
+        make_scorer = lexicon_scorer_factory(terms)
+    out = score_texts_in_batches(texts(spark, data_dir), make_scorer)
     return table_store(spark).replace(f"tone_replies_scored_{run_key(data_dir)}", out)
 
 
@@ -296,10 +298,13 @@ def tone_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock, the correlation of each tone of a trading day's news (0 on
     days without news) with the stock's return on its next trading day.
 
-    Correlations are aggregated per stock with partial aggregation; the
-    one-day shift uses the month-pieced series operator.
+    The tone of a stock's first day pairs with the return of its second; days
+    without a return have no pair.
     """
-    returns = pnl.with_returns(saved_panel(spark, data_dir)).select("ticker", "date", "daily_return")
+    panel = saved_panel(spark, data_dir)
+    returns = panel.select("ticker", "date").join(
+        pnl.with_returns(panel).select("ticker", "date", "daily_return"), ["ticker", "date"], "left"
+    )
     features = tns.daily_tone_features(saved_daily_tones(spark, data_dir)).select(
         F.col("ticker").alias("_t"), F.col("text_date").alias("date"), *tns.DEFAULT_TONES
     )
@@ -307,7 +312,7 @@ def tone_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticker", "date", "daily_return", *[F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in tns.DEFAULT_TONES]
     )
     shifted = with_history(days, ["ticker"], "date", list(tns.DEFAULT_TONES), 1)
-    paired = shifted.filter(F.col(f"{tns.DEFAULT_TONES[0]}__prev1").isNotNull())
+    paired = shifted.filter(F.col(f"{tns.DEFAULT_TONES[0]}__prev1").isNotNull() & F.col("daily_return").isNotNull())
     return paired.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_days"),
         *[_correlation(f"{t}__prev1", "daily_return").alias(f"corr_{t}") for t in tns.DEFAULT_TONES],

@@ -525,9 +525,9 @@ ORACLES: dict[str, str] = {
     "FROM cov) SELECT * FROM prev WHERE earnings_coverage < 1.5 AND previous_coverage >= 1.5",
     "tone_return_correlation": FUNDAMENTALS.replace("WITH ", "WITH " + _CLEAN_ARTICLES + ", " + _CLEAN_REPLIES + ", ", 1)
     + ", feats AS (SELECT ticker AS t, text_date, max(joy) AS joy, max(analytical) AS analytical, max(tentative) AS tentative, max(anger) AS anger, max(sadness) AS sadness, max(confident) AS confident FROM tone_table GROUP BY ticker, text_date), "
-    "days AS (SELECT r.ticker, r.date, r.daily_return, coalesce(f.joy, 0.0) AS joy, coalesce(f.analytical, 0.0) AS analytical, coalesce(f.tentative, 0.0) AS tentative, coalesce(f.anger, 0.0) AS anger, coalesce(f.sadness, 0.0) AS sadness, coalesce(f.confident, 0.0) AS confident FROM returns r LEFT JOIN feats f "
+    "days AS (SELECT r.ticker, r.date, r.daily_return, coalesce(f.joy, 0.0) AS joy, coalesce(f.analytical, 0.0) AS analytical, coalesce(f.tentative, 0.0) AS tentative, coalesce(f.anger, 0.0) AS anger, coalesce(f.sadness, 0.0) AS sadness, coalesce(f.confident, 0.0) AS confident FROM (SELECT p.ticker, p.date, q.daily_return FROM panel p LEFT JOIN returns q ON p.ticker = q.ticker AND p.date = q.date) r LEFT JOIN feats f "
     "ON upper(trim(r.ticker)) = f.t AND r.date = f.text_date), "
     "shifted AS (SELECT *, lag(joy) OVER (PARTITION BY ticker ORDER BY date) AS p_joy, lag(analytical) OVER (PARTITION BY ticker ORDER BY date) AS p_analytical, lag(tentative) OVER (PARTITION BY ticker ORDER BY date) AS p_tentative, lag(anger) OVER (PARTITION BY ticker ORDER BY date) AS p_anger, lag(sadness) OVER (PARTITION BY ticker ORDER BY date) AS p_sadness, lag(confident) OVER (PARTITION BY ticker ORDER BY date) AS p_confident, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn FROM days) "
-    "SELECT ticker, count(*) AS n_days, corr(p_joy, daily_return) AS corr_joy, corr(p_analytical, daily_return) AS corr_analytical, corr(p_tentative, daily_return) AS corr_tentative, corr(p_anger, daily_return) AS corr_anger, corr(p_sadness, daily_return) AS corr_sadness, corr(p_confident, daily_return) AS corr_confident FROM shifted WHERE rn > 1 GROUP BY ticker",
+    "SELECT ticker, count(*) AS n_days, corr(p_joy, daily_return) AS corr_joy, corr(p_analytical, daily_return) AS corr_analytical, corr(p_tentative, daily_return) AS corr_tentative, corr(p_anger, daily_return) AS corr_anger, corr(p_sadness, daily_return) AS corr_sadness, corr(p_confident, daily_return) AS corr_confident FROM shifted WHERE rn > 1 AND daily_return IS NOT NULL GROUP BY ticker",
     "loss_history_summary": _LOSS + "SELECT * FROM summary",
 }

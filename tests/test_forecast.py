@@ -62,3 +62,35 @@ def test_pooled_job_beats_mean_on_landed_tables(spark, data_root):
     mse, baseline = _mse_vs_mean(spark, preds, samples)
     assert preds.count() == samples.filter(F.col("split") == "test").count()
     assert mse <= baseline
+
+
+def few_samples(spark):
+    """Stocks with 1, 2, 3 and 60 samples, split as the jobs split them."""
+    from equilens.operators.features import chronological_split
+
+    rows = [
+        (f"N{n}", dt.date(2019, 1, 1) + dt.timedelta(days=i), [[i / 60.0, 0.5]] * 4, i / 60.0)
+        for n in (1, 2, 3, 60) for i in range(n)
+    ]
+    return chronological_split(spark.createDataFrame(rows, "ticker string, label_date date, x array<array<double>>, y double"))
+
+
+def test_every_test_sample_is_predicted(spark):
+    samples = few_samples(spark)
+    test = samples.filter(F.col("split") == "test")
+    preds = train_pooled(samples).predict(test).collect()
+    assert len(preds) == test.count() and {r.ticker for r in preds} == {"N1", "N2", "N3", "N60"}
+    assert all(r.prediction is not None and abs(r.prediction) < 10 for r in preds)
+
+
+def test_stocks_without_training_samples_keep_their_rows(spark):
+    def mean_trainer(x, y):
+        assert x.shape[1:] == (4, 2)
+        return lambda rows: rows[:, 0, 0] * 0 + y.mean()
+
+    samples = few_samples(spark)
+    rows = fit_per_ticker(samples, mean_trainer).collect()
+    assert len(rows) == samples.filter(F.col("split") == "test").count()
+    for r in rows:
+        assert (r.prediction is None) == (r.reason is not None) == (r.ticker in ("N1", "N2") and r.reason is not None)
+    assert any(r.reason for r in rows if r.ticker == "N1")
