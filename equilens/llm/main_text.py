@@ -170,7 +170,9 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFram
             for name, page in zip(piece.column("host").to_pylist(), piece.column("html").to_pylist(), strict=True):
                 elements, texts = parse(page or "")
                 found = {h for _, h in subtrees(page or "", elements)}
-                article = digest("".join(page[a:b] for i, a, b, _ in texts if elements[i].content and not elements[i].junk) if page else "")
+                own = [(elements[i].content, page[a:b]) for i, a, b, _ in texts if not elements[i].junk]
+                # Without an article, the whole text tells one page from another.
+                article = digest("".join([t for content, t in own if content] or [t for _, t in own]))
                 rows |= {(name, h, article) for h in found}
             columns = list(zip(*rows, strict=True)) if rows else [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())], names=["host", "subtree", "article"])
