@@ -103,25 +103,48 @@ class LanguageModel:
 
 
 def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
-    """The label of each word on the best path, ``switch`` being paid at each change."""
-    total = scores.sum(0)
-    main = int(np.argmax(total))
-    # No stretch of words gains more elsewhere than leaving the main label costs.
-    gain = np.cumsum((scores - scores[:, main : main + 1]).max(1))
-    if (gain - np.minimum(0, np.minimum.accumulate(np.append(0, gain[:-1])))).max() <= switch:
-        return np.full(len(scores), main)
-    best, back = scores[0].tolist(), []
-    for row in scores[1:].tolist():
-        top = max(range(len(best)), key=best.__getitem__)
-        floor = best[top] - switch
+    """The label of each word on the best path, ``switch`` being paid at each change.
+
+    Most words never leave the label that is best for the whole text: a
+    stretch elsewhere must gain more than its switches cost. Only stretches
+    that might are decoded, which leaves the best path's value the same.
+    """
+    main, n = int(np.argmax(scores.sum(0))), len(scores)
+    path = np.full(n, main)
+    if scores.shape[1] == 1:
+        return path
+    gain = (np.delete(scores, main, 1).max(1) - scores[:, main]).astype(np.float64)
+    # A stretch costs two switches; one at an end of the text saves one.
+    gain[0] += switch
+    gain[-1] += switch
+    total = np.cumsum(gain)
+    # What leaving could have gained so far; where it is 0, staying was as good.
+    level = total - np.minimum(0, np.minimum.accumulate(total))
+    edges = np.diff(np.concatenate(([0], (level > 0).view(np.int8), [0])))
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    if len(starts):
+        for i in np.flatnonzero(np.maximum.reduceat(level, starts) > 2 * switch).tolist():
+            a, b = int(starts[i]), int(ends[i])
+            path[a:b] = _decode(scores[a:b], switch, main if a else None, main if b < n else None)
+    return path
+
+
+def _decode(scores: np.ndarray, switch: float, before: int | None, after: int | None) -> list[int]:
+    """Viterbi path of some words between words labelled ``before`` and ``after`` (None at a text's ends)."""
+    labels = range(scores.shape[1])
+    rows = scores.tolist()
+    best, back = [s - switch * (before not in (None, i)) for i, s in enumerate(rows[0])], []
+    for row in rows[1:]:
+        most = max(best)
+        top, floor = best.index(most), most - switch
         back.append([i if b >= floor else top for i, b in enumerate(best)])
-        best = [max(b, floor) + s for b, s in zip(best, row, strict=True)]
-    at = max(range(len(best)), key=best.__getitem__)
+        best = [(b if b >= floor else floor) + s for b, s in zip(best, row, strict=True)]
+    at = max(labels, key=lambda i: best[i] - switch * (after not in (None, i)))
     path = [at]
     for choice in reversed(back):
         at = choice[at]
         path.append(at)
-    return np.array(path[::-1])
+    return path[::-1]
 
 
 def train(labelled: DataFrame, most: int = TRAINING_ROWS) -> LanguageModel | None:

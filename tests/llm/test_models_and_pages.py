@@ -1,9 +1,12 @@
 """Toxicity, language, page text and nearest neighbours."""
 
+import itertools
 import math
 import random
 
-from equilens.llm.language import predict
+import numpy as np
+
+from equilens.llm.language import best_path, predict
 from equilens.llm.language import train as train_language
 from equilens.llm.main_text import extract, main_text
 from equilens.llm.neighbours import nearest
@@ -45,6 +48,15 @@ def test_language_spans(spark, nothing):
     assert predict(nothing, train_language(nothing.selectExpr("*", "text as lang"))).count() == 0
 
 
+def test_best_path_is_as_good_as_any():
+    rng = np.random.default_rng(1)
+    for _ in range(500):
+        n, labels, switch = int(rng.integers(1, 8)), int(rng.integers(1, 4)), float(rng.choice([0.5, 2, 4]))
+        scores = rng.normal(0, 3, (n, labels)).round(1)
+        value = lambda path: scores[range(n), list(path)].sum() - switch * sum(a != b for a, b in itertools.pairwise(path))
+        assert math.isclose(value(best_path(scores, switch).tolist()), max(map(value, itertools.product(range(labels), repeat=n))), abs_tol=1e-9)
+
+
 def test_markup():
     page = "<header>x</header><main><h1>A&nbsp;b</h1><p>one<br>two<p>th<b>re</b>e<ul><li>i<li>j</ul><div class='comments'>no</div></main><footer>f"
     assert extract(page, set()) == "A b\none two\nthree\ni\nj"
