@@ -11,8 +11,9 @@ own, so it never copies stored rows. So
   while the new one is written), and
 * a half-written version is never read.
 
-Markers are created with overwrite disabled through the Hadoop FileSystem
-API, which works the same on local disk, HDFS and object stores.
+Versions are numbered. A marker is created with overwrite disabled through the
+Hadoop FileSystem API, so of two writers only one gets a number; the other
+takes the next one, and an append then lists what the first one added.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
@@ -91,13 +93,21 @@ class TableStore:
         commit = self._latest_commit(name)
         return None if commit is None else self.spark.read.parquet(*self._parts(name, commit))
 
-    def _commit(self, name: str, version: str, parts: list[str]) -> None:
-        marker = f"{self.location(name)}/{COMMITS}/{version}"
-        stream = self._fs(marker).create(self._path(marker), False)
+    def _commit(self, name: str, parts: list[str], after: str | None) -> bool:
+        """Make ``parts`` the version that follows ``after``; False if another writer did so first."""
+        number = 1 + (int(after[1:21]) if after else 0)
+        marker = f"{self.location(name)}/{COMMITS}/v{number:020d}"
+        try:
+            stream = self._fs(marker).create(self._path(marker), False)
+        except Py4JJavaError:
+            if self._fs(marker).exists(self._path(marker)):
+                return False
+            raise
         stream.write(bytearray("\n".join(parts) + "\n", "utf-8"))
         stream.close()
+        return True
 
-    def _write_part(self, name, df, sort_within, cluster_by, partition_by) -> str:
+    def _write_part(self, name, df, sort_within=None, cluster_by=None, partition_by=None) -> str:
         version = f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
         out = df
         if cluster_by:
@@ -125,7 +135,8 @@ class TableStore:
         in few files; ``sort_within`` orders rows inside every file.
         """
         version = self._write_part(name, df, sort_within, cluster_by, partition_by)
-        self._commit(name, version, [version])
+        while not self._commit(name, [version], self._latest_commit(name)):
+            pass
         return f"{self.location(name)}/{version}"
 
     def append(self, name: str, df: DataFrame, *, sort_within: Sequence[str] | None = None) -> DataFrame:
@@ -135,17 +146,17 @@ class TableStore:
         previous folders plus this one, so the old version stays readable
         until the commit and nothing already stored is copied.
         """
-        previous = self._latest_commit(name)
-        old = [] if previous is None else [p.rsplit("/", 1)[1] for p in self._parts(name, previous)]
         version = self._write_part(name, df, sort_within, None, None)
-        self._commit(name, version, [*old, version])
-        return self.read(name)
+        while True:
+            previous = self._latest_commit(name)
+            old = [] if previous is None else [p.rsplit("/", 1)[1] for p in self._parts(name, previous)]
+            if self._commit(name, [*old, version], previous):
+                return self.read(name)
 
     def create(self, name: str, df: DataFrame, **kw) -> DataFrame:
-        """Store ``df`` under a new name; fail without writing if it exists."""
-        if self.exists(name):
+        """Store ``df`` under a new name; fail if it exists, even if another writer made it meanwhile."""
+        if self.exists(name) or not self._commit(name, [self._write_part(name, df, **kw)], None):
             raise TableExistsError(f"table {name!r} already exists")
-        self.write(name, df, **kw)
         return self.read(name)
 
     def replace(self, name: str, df: DataFrame, **kw) -> DataFrame:

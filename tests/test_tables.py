@@ -37,3 +37,25 @@ def test_append_keeps_stored_folders(spark):
     assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
     store.replace("t", spark.createDataFrame([(9,)], "x int"))
     assert [r.x for r in store.read("t").collect()] == [9]
+
+
+def test_competing_writers_lose_nothing(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="equilens-test-"))
+    one = lambda x: spark.createDataFrame([(x,)], "x int")
+    store.replace("t", one(1))
+    latest, raced = store._latest_commit, []
+
+    def overtaken(name):
+        # Another writer appends between this one's look at the table and its commit.
+        seen = latest(name)
+        if not raced:
+            raced.append(True)
+            TableStore(spark, store.root).append(name, one(2))
+        return seen
+
+    monkeypatch.setattr(store, "_latest_commit", overtaken)
+    assert sorted(r.x for r in store.append("t", one(3)).collect()) == [1, 2, 3]
+    raced.clear()
+    with pytest.raises(TableExistsError):
+        store.create("new", one(4))
+    assert [r.x for r in store.read("new").collect()] == [2]
