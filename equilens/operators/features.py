@@ -1,14 +1,13 @@
 """Model samples from the comparables and tone tables.
 
 The feature table carries its features as one MAP<STRING, DOUBLE> column, so
-the feature list is a parameter rather than a schema. Row-order steps (the
-one-day lag, the sliding windows, the chronological split) use the
-month-pieced series operators, so no stock's history has to sit in one task.
+the feature list is a parameter rather than a schema. The steps after it work
+on an array of the features, by position.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,15 +82,27 @@ def drop_nonfinite(lagged: DataFrame) -> DataFrame:
     return lagged.filter(ok)
 
 
-def long_values(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """(ticker, column_name, value) for the target and each feature."""
-    entries = F.concat(
-        F.array(F.struct(F.lit(TARGET).alias("key"), F.col(TARGET).alias("value"))),
-        F.map_entries("features"),
-    )
-    return rows.select("ticker", *extra, F.explode(entries).alias("_e")).select(
-        "ticker", *extra, F.col("_e.key").alias("column_name"), F.col("_e.value").alias("value")
-    )
+def _values(features: Sequence[str]) -> Column:
+    """The features as an array in the order of ``features``.
+
+    Maps made by ``feature_table`` have that order already; only others are
+    searched for each name.
+    """
+    names = F.array(*[F.lit(n) for n in features])
+    searched = F.transform(names, lambda n: F.col("features")[n])
+    return F.when(F.map_keys("features") == names, F.map_values("features")).otherwise(searched)
+
+
+def _per_column(rows: DataFrame, features: Sequence[str], measures: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """``measures`` of the target and each feature per stock, one row per column.
+
+    Rows are aggregated as they are; only a stock's results are spread out.
+    """
+    names = [TARGET, *features]
+    values = F.col("_values")
+    results = [F.struct(F.lit(n).alias("column_name"), *[m(values[i]).alias(k) for k, m in measures.items()]) for i, n in enumerate(names)]
+    table = rows.select("ticker", F.concat(F.array(TARGET), _values(features)).alias("_values"))
+    return table.groupBy("ticker").agg(F.array(*results).alias("_r")).select("ticker", F.inline("_r"))
 
 
 def training_rows(model_rows: DataFrame) -> DataFrame:
@@ -102,38 +113,33 @@ def training_rows(model_rows: DataFrame) -> DataFrame:
     return pos.filter(F.col("_pos") < F.floor(F.lit(0.7) * m) + WINDOW).drop("_pos", "_count")
 
 
-def minmax_fit(model_rows: DataFrame, fit_on: str = "all") -> DataFrame:
+def minmax_fit(model_rows: DataFrame, fit_on: str = "all", features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """Per stock and column, the minimum and maximum over the chosen rows."""
     rows = model_rows if fit_on == "all" else training_rows(model_rows)
-    return (
-        long_values(rows)
-        .groupBy("ticker", "column_name")
-        .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-    )
+    return _per_column(rows, features, {"min_value": F.min, "max_value": F.max})
 
 
 def _scaled(x: Column, lo: Column, hi: Column) -> Column:
     return F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
 
 
-def minmax_scale(model_rows: DataFrame, fit: DataFrame) -> DataFrame:
+def minmax_scale(model_rows: DataFrame, fit: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """Scale the target and each feature with the stock's fitted range.
 
-    The fit becomes two small maps per stock (bounded by the feature count)
-    joined on ticker, so the rows are transformed in place, never exploded.
+    The fit becomes one small array per stock, in feature order, joined on
+    ticker, so the rows are transformed in place, never exploded.
     """
-    per_stock = fit.groupBy("ticker").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", "min_value"))).alias("_lo"),
-        F.map_from_entries(F.collect_list(F.struct("column_name", "max_value"))).alias("_hi"),
-    )
-    joined = model_rows.join(per_stock, "ticker", "inner")
-    return joined.select(
+    names = F.array(*[F.lit(n) for n in features])
+    ranges = fit.withColumn("_at", F.array_position(names, F.col("column_name"))).filter((F.col("_at") > 0) | (F.col("column_name") == TARGET))
+    # The target is at place 0, before the features.
+    per_stock = ranges.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("_at", "min_value", "max_value"))).alias("_fit"))
+    fitted = F.col("_fit")
+    values = F.transform(_values(features), lambda v, i: _scaled(v, fitted[i + 1]["min_value"], fitted[i + 1]["max_value"]))
+    return model_rows.join(per_stock, "ticker", "inner").select(
         "ticker",
         "date",
-        _scaled(F.col(TARGET), F.col("_lo")[TARGET], F.col("_hi")[TARGET]).alias(TARGET),
-        F.transform_values("features", lambda k, v: _scaled(v, F.col("_lo")[k], F.col("_hi")[k])).alias(
-            "features"
-        ),
+        _scaled(F.col(TARGET), fitted[0]["min_value"], fitted[0]["max_value"]).alias(TARGET),
+        F.map_from_arrays(names, values).alias("features"),
     )
 
 
@@ -143,9 +149,7 @@ def sliding_sequences(scaled: DataFrame, features: Sequence[str] = FEATURE_NAMES
     The sample labelled by row j holds the features of rows j-4..j-1; labels
     run from the fifth row to the second-to-last (the last window is skipped).
     """
-    vec = scaled.select(
-        "ticker", "date", TARGET, F.array(*[F.col("features")[n] for n in features]).alias("_vec")
-    )
+    vec = scaled.select("ticker", "date", TARGET, _values(features).alias("_vec"))
     hist = with_history(vec, ["ticker"], "date", ["_vec"], WINDOW, positions=True)
     labelled = (F.col("_pos") >= WINDOW) & (F.col("_pos") <= F.col("_count") - 2)
     return hist.filter(labelled).select(
@@ -190,24 +194,16 @@ def rows_lost(comparables_in_range: DataFrame, table: DataFrame, model_rows: Dat
     )
 
 
-def describe(table: DataFrame) -> DataFrame:
+def describe(table: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per stock and column."""
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        long_values(table)
-        .groupBy("ticker", "column_name")
-        .agg(
-            F.count("value").alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            q.alias("_q"),
-            F.max("value").alias("max"),
-        )
-        .select(
-            "ticker", "column_name", "count", "mean", "std", "min",
-            F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
-        )
+    shares = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    measures = {
+        "count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min,
+        "_q": lambda v: F.percentile(v, shares), "max": F.max,
+    }
+    return _per_column(table, features, measures).select(
+        "ticker", "column_name", "count", "mean", "std", "min",
+        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
     )
 
 
@@ -215,8 +211,9 @@ def quartiles_approx(table: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles of every column over all stocks and days from mergeable
     quantile sketches (rank error about n / accuracy)."""
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
+    entries = F.concat(F.array(F.struct(F.lit(TARGET).alias("key"), F.col(TARGET).alias("value"))), F.map_entries("features"))
     return (
-        long_values(table)
+        table.select(F.inline(entries).alias("column_name", "value"))
         .groupBy("column_name")
         .agg(F.count("value").alias("n"), q.alias("_q"))
         .select("column_name", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
