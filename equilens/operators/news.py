@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TEXT_KEYS = ["ticker", "text_date", "total_articles"]
@@ -64,6 +64,12 @@ def clean_articles(raw: DataFrame) -> DataFrame:
     )
 
 
+def repeated_hits(raw: DataFrame) -> DataFrame:
+    """The copies of each hit beyond its first, with the reason they were set aside."""
+    copy = F.row_number().over(Window.partitionBy("hit_id").orderBy("fetched_at"))
+    return raw.withColumn("_copy", copy).filter(F.col("_copy") > 1).drop("_copy").withColumn("reason", F.lit("repeated_hit"))
+
+
 def ingest_counts(raw: DataFrame) -> DataFrame:
     """Repeated hits and unreadable publication times, as one row."""
     per_hit = raw.groupBy("hit_id").agg(

@@ -27,6 +27,18 @@ def price_quarantine(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("close").isNull()).withColumn("reason", F.lit("missing_close"))
 
 
+def price_counts(raw: DataFrame) -> DataFrame:
+    """Rows read, quarantined, repeated and kept, as one row."""
+    per_day = raw.groupBy(*PRICE_KEYS).agg(F.count(F.lit(1)).alias("_all"), F.count("close").alias("_priced"))
+    kept = F.count_if(F.col("_priced") > 0)
+    return per_day.agg(
+        F.coalesce(F.sum("_all"), F.lit(0)).alias("rows_read"),
+        F.coalesce(F.sum(F.col("_all") - F.col("_priced")), F.lit(0)).alias("quarantined"),
+        (F.coalesce(F.sum("_priced"), F.lit(0)) - kept).alias("repeated"),
+        kept.alias("kept"),
+    )
+
+
 def clean_prices(raw: DataFrame) -> DataFrame:
     """One row per (ticker, date): the version with the greatest close, then
     volume, then adj_close (the remaining columns only make the pick

@@ -131,8 +131,9 @@ def daily_tone_features(table: DataFrame, tones: Sequence[str] = DEFAULT_TONES)
 def lexicon_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each tone's share of the lexicon weight matched by a text's words.
 
-    The lexicon is a fixed-size dimension and is broadcast; words are counted
-    per text first, so the join sees each distinct word of a text once.
+    A text may come in several rows, such as its articles: their words are
+    counted together, so no long text has to be joined up first. The join
+    sees each distinct word of a text once.
     """
     lex = lexicon.select(F.lower(F.trim("term")).alias("word"), "tone_id", "weight").distinct()
     words = (
@@ -144,7 +145,7 @@ def lexicon_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     # so every run gives the same scores to the last bit.
     term = F.col("_n").cast("decimal(10,0)") * F.col("weight").cast(WEIGHT_DECIMAL)
     per_tone = (
-        words.join(F.broadcast(lex), "word")
+        words.join(lex, "word")
         .groupBy(*TEXT_KEYS, "tone_id")
         .agg(F.sum(term).alias("_w"))
         .filter(F.col("_w") > 0)

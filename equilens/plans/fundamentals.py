@@ -49,19 +49,12 @@ def run_key(data_dir: str, *parts) -> str:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
-    """Names results by their inputs: the code version and the size and
-    modification time of every input file, read from file-system metadata."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    parts = [_CODE]
-    for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
-        fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return run_key(data_dir, *parts)
+    """Names results by their inputs: the code version and the path, size and
+    modification time of every input file. Spark lists the files and combines
+    their digests; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(data_dir, t) for t in tables])
+    digest = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    return run_key(data_dir, _CODE, *files.agg(F.count(F.lit(1)), F.bit_xor(digest)).first())
 
 
 FUNDAMENTAL_INPUTS = ["share_prices", "cashflow_ttm", "income_ttm", "balance_ttm", "companies", "industries"]
@@ -103,30 +96,33 @@ def kept_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cls.classified_filings(scored_filings(spark, data_dir), classification(spark, data_dir))
 
 
-def build_panel(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
-    """The daily panel from the landed tables.
+def build_panel(
+    spark: SparkSession, data_dir: str, prices: DataFrame | None = None, statements: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """The daily panel from the landed tables, or from clean prices and statements stored before.
 
-    With ``staged`` the clean prices and the kept filings are checkpointed
-    to the shared folder first: each feeds several branches of the as-of
-    join (ticker matching, price spans, the join itself), and a checkpoint
-    computes it once instead of once per branch.
+    Prices and kept filings each feed several branches of the as-of join
+    (ticker matching, price spans, the join itself); a checkpoint in the
+    shared folder computes them once instead of once per branch.
     """
-    prices = clean_prices(spark, data_dir)
-    filings = kept_filings(spark, data_dir)
-    if staged:
-        shared_dir(spark)
-        prices, filings = prices.checkpoint(), filings.checkpoint()
-    return pnl.asof_fundamentals(prices, filings)
+    shared_dir(spark)
+    if prices is None:
+        prices = clean_prices(spark, data_dir).checkpoint()
+    s = statements or clean_statements(spark, data_dir)
+    scored = piotroski_f_score(stm.quarterly_filings(s["cashflow"], s["income"], s["balance"]))
+    return pnl.asof_fundamentals(prices, cls.classified_filings(scored, classification(spark, data_dir)).checkpoint())
 
 
-def saved_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_panel(
+    spark: SparkSession, data_dir: str, prices: DataFrame | None = None, statements: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """The panel from its saved copy, building and saving it when no complete
     copy exists. A copy counts only once its write has committed, so a run
     stopped part way rebuilds it."""
     store = table_store(spark, "checkpoints")
     return store.read_or_build(
         f"panel_{input_fingerprint(spark, data_dir, FUNDAMENTAL_INPUTS)}",
-        lambda: build_panel(spark, data_dir, staged=True),
+        lambda: build_panel(spark, data_dir, prices, statements),
         cluster_by=["ticker", "date"],
         sort_within=["ticker", "date"],
     )
@@ -164,11 +160,12 @@ def comparables_table(
 # -- queries -------------------------------------------------------------------
 
 def prices_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean daily prices; rows without a close are stored apart with their reason."""
+    """Clean daily prices; rows without a close are stored apart with their reason, beside the counts of both."""
     raw = raw_prices(spark, data_dir)
     store = table_store(spark)
     key = run_key(data_dir)
     store.replace(f"price_quarantine_{key}", prc.price_quarantine(raw))
+    store.replace(f"price_counts_{key}", prc.price_counts(raw))
     return store.replace(f"clean_prices_{key}", prc.clean_prices(raw), sort_within=["ticker", "date"])
 
 
@@ -258,12 +255,11 @@ def cheaper_than_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_f_score_screen(spark: SparkSession, data_dir: str, min_score: int = 8) -> DataFrame:
-    panel = saved_panel(spark, data_dir)
-    pe = pe_vs_sector_from(panel).select("ticker", "date", "pe_ratio")
+    pe = F.try_divide(F.col("close") * F.col("shares_diluted"), F.col("net_income_common"))
     return (
-        panel.filter(F.col("f_score") >= min_score)
-        .select("ticker", "date", "sector", "f_score")
-        .join(pe, ["ticker", "date"], "inner")
+        saved_panel(spark, data_dir)
+        .filter(F.col("f_score") >= min_score)
+        .select("ticker", "date", "sector", "f_score", pe.alias("pe_ratio"))
     )
 
 
@@ -334,12 +330,14 @@ def fundamentals_comparables_build(spark: SparkSession, data_dir: str, table: st
     and replaces the comparables table only after its new version is fully
     written (ordered by ticker and date). Returns the table as read back.
     """
-    prices_ingest_validate(spark, data_dir)
+    prices = prices_ingest_validate(spark, data_dir)
     statements_ingest_validate(spark, data_dir)
-    panel = saved_panel(spark, data_dir)
+    store = table_store(spark)
+    statements = {name: store.read(f"{name}_clean_{run_key(data_dir)}") for name in STATEMENT_TABLES}
+    panel = saved_panel(spark, data_dir, prices, statements)
     comp = comparables_table(spark, data_dir, panel=panel)
     name = table or f"comparables_{run_key(data_dir)}"
-    return table_store(spark).replace(name, comp, cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
+    return store.replace(name, comp, cluster_by=["ticker", "date"], sort_within=["ticker", "date"])
 
 
 def fundamentals_trimmed_refresh(

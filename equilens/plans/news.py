@@ -63,12 +63,13 @@ def saved_daily_tones(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- queries -------------------------------------------------------------------
 
 def news_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean articles, stored with the counts of repeated hits and
-    unreadable publication times."""
+    """Clean articles, stored with the repeated hits set aside and the counts
+    of both and of unreadable publication times."""
     raw = read_landed(spark, data_dir, "news_articles")
     store = table_store(spark)
     key = run_key(data_dir)
     store.replace(f"news_ingest_counts_{key}", nws.ingest_counts(raw))
+    store.replace(f"news_quarantine_{key}", nws.repeated_hits(raw))
     clean = nws.clean_articles(raw).select(*nws.CLEAN_ARTICLE_COLUMNS)
     return store.replace(f"clean_articles_{key}", clean, sort_within=["ticker", "request_date"])
 
@@ -111,7 +112,10 @@ def distinct_tickers_per_day_approx(spark: SparkSession, data_dir: str) -> DataF
 
 
 def lexicon_tone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tns.lexicon_scores(texts(spark, data_dir), read_landed(spark, data_dir, "lexicon"))
+    """Tone scores of the daily texts, counted article by article."""
+    articles = nws.flatten_articles(clean_articles(spark, data_dir)).withColumnRenamed("published_date", "text_date")
+    usable = articles.filter(F.col("text").isNotNull() & F.col("text_date").isNotNull())
+    return tns.lexicon_scores(usable, read_landed(spark, data_dir, "lexicon"))
 
 
 def tone_responses_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +151,13 @@ def news_tone_daily_build(spark: SparkSession, data_dir: str, table: str | None
     """The whole news-tone job: validate both inputs (storing what is set
     aside), build and join, then replace the stored table once the new
     version is complete. Returns the table as read back."""
-    news_ingest_validate(spark, data_dir)
+    articles = news_ingest_validate(spark, data_dir)
     tone_responses_ingest_validate(spark, data_dir)
+    store = table_store(spark)
+    clean = store.read(f"clean_replies_{run_key(data_dir)}")
+    tones = tns.join_text_tones(texts(spark, data_dir, articles=articles), tns.pivot_tones(clean))
     name = table or f"daily_tones_{run_key(data_dir)}"
-    return table_store(spark).replace(
-        name, daily_tone_table(spark, data_dir), cluster_by=nws.TEXT_KEYS, sort_within=nws.TEXT_KEYS
-    )
+    return store.replace(name, tones, cluster_by=nws.TEXT_KEYS, sort_within=nws.TEXT_KEYS)
 
 
 def tone_history_refresh(

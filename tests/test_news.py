@@ -1,6 +1,6 @@
 import datetime as dt
 
-from equilens.operators.news import clean_articles, daily_texts, flatten_articles, parse_published
+from equilens.operators.news import clean_articles, daily_texts, flatten_articles, parse_published, repeated_hits
 from equilens.operators.tones import clean_replies, join_text_tones, lexicon_scores, pivot_tones, validated_replies
 
 ARTICLES = (
@@ -75,3 +75,16 @@ def test_lexicon_scores_sum_to_one(spark):
     assert set(k[0] for k in got) == {"A"}
     assert abs(sum(got.values()) - 1.0) < 1e-12
     assert got[("A", "joy")] == 2.0 / 6.0
+
+
+def test_lexicon_scores_do_not_depend_on_how_a_text_is_split(spark):
+    keys = ("A", dt.date(2020, 1, 1), 2)
+    schema = "ticker string, text_date date, total_articles bigint, text string"
+    lex = spark.createDataFrame([("up", "joy", 1.0), ("down", "anger", 3.0)], "term string, tone_id string, weight double")
+    score = lambda *texts: sorted(lexicon_scores(spark.createDataFrame([(*keys, t) for t in texts], schema), lex).collect())
+    assert score("up up", "Down up") == score("up up Down up") and [r.score for r in score("up up", "Down up")] == [0.5, 0.5]
+
+
+def test_repeated_hits_are_set_aside_once(spark):
+    rows = [article(1, 0, "a", "b")] * 3 + [article(2, 1, "c", "d")]
+    assert [(r.hit_id, r.reason) for r in repeated_hits(spark.createDataFrame(rows, ARTICLES)).collect()] == [(1, "repeated_hit")] * 2

@@ -57,3 +57,12 @@ def test_unseen_rows_compare_nulls_equal(spark):
     n = spark.createDataFrame([("A", D1, 1.0, 1.0, None, 1), ("A", D1, 1.0, 1.0, 0.5, 1)], HIST)
     got = unseen_rows(h, n).collect()
     assert [(r.dividend) for r in got] == [0.5]
+
+
+def test_price_counts_add_up(spark):
+    from equilens.operators.prices import price_counts
+
+    rows = [("A", 1, 2.0), ("A", 1, 2.0), ("A", 1, None), ("A", 2, 3.0), ("B", 1, None)]
+    counts = price_counts(spark.createDataFrame(rows, "ticker string, date int, close double")).first()
+    assert tuple(counts) == (5, 2, 1, 2)
+    assert tuple(price_counts(spark.createDataFrame([], "ticker string, date int, close double")).first()) == (0, 0, 0, 0)
