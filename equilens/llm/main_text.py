@@ -40,12 +40,21 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 BOILERPLATE = frozenset("head nav header footer aside form button select menu dialog".split())
-# Parts of class names, ids and roles that mark what is no part of an article.
+# Whole class names, ids and roles that mark what is no part of an article, with - for _.
 MARKS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus"
     " footer gdpr header menu nav navbar navigation newsletter notice outbrain pagination popup promo promoted promotion recommended related reply replies"
-    " search share sharing sidebar signup skip social sponsor sponsored subscribe taboola toolbar widget".split()
+    " search share sharing sidebar signup skip social sponsor sponsored subscribe taboola toolbar widget"
+    " ad-banner ad-container ad-slot ad-unit ad-wrapper comment-body comment-content comment-form comment-list comment-respond"
+    " comments-area comments-list comments-section cookie-banner cookie-bar cookie-consent cookie-notice disqus-thread entry-footer footer-links"
+    " footer-menu footer-nav footer-widgets gdpr-banner google-ad header-menu header-nav main-menu main-nav main-navigation menu-main nav-bar nav-links"
+    " nav-menu newsletter-form newsletter-signup page-footer post-navigation primary-menu primary-nav promo-box related-articles"
+    " related-content related-links related-posts related-stories search-box search-form share-bar share-buttons share-links sharing-buttons"
+    " site-footer site-header site-nav site-navigation skip-link skip-to-content social-buttons social-icons social-links social-media social-media-links"
+    " social-share sponsored-content top-nav widget-area".split()
 )
+# Of these, the ones that articles after the page's own can lie in.
+FURTHER = frozenset(m for m in MARKS if m.split("-")[0] in ("comment", "comments", "recommended", "related", "replies", "reply"))
 CONTENT = frozenset(("article", "main"))
 # Elements that end an open paragraph, and those it can lie in.
 _SCOPES = frozenset("article main section div td th li blockquote body".split())
@@ -72,6 +81,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, int, int]]]:
     elements = [Element("", -1, 0, len(page), False, False)]
     texts: list[tuple[int, int, int, int]] = []
     stack, at, block = [0], 0, 0
+    marked: dict[int, set[str]] = {}  # elements whose names mark them
+    articles: set[int] = set()  # the page's own articles and all that is around them
 
     def close(depth: int, end: int) -> None:
         while len(stack) > depth:
@@ -104,15 +115,23 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, int, int]]]:
             if open_tag in _SCOPES or open_tag in ("ul", "ol", "table"):
                 break
         attributes = m["attributes"]
-        marks = {w for n in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", n.lower())} if attributes else set()
+        names = {w for n in _NAMES.findall(attributes) for w in n.lower().strip("\"'").replace("_", "-").split()} if attributes else set()
         within = elements[stack[-1]]
-        content = tag in CONTENT or "main" in marks and tag in _SCOPES
+        content = tag in CONTENT or tag in _SCOPES and not names.isdisjoint(("main", "main-content"))
         # An article has a header and a title of its own.
-        junk = (tag in BOILERPLATE and not (tag == "header" and within.content)) or bool(tag != "body" and marks & MARKS) or bool(attributes and _HIDDEN.search(attributes))
-        elements.append(Element(tag, stack[-1], m.start(), len(page), junk or within.junk, content or within.content))
+        junk = (tag in BOILERPLATE and not (tag == "header" and within.content)) or bool(attributes and _HIDDEN.search(attributes))
+        elements.append(Element(tag, stack[-1], m.start(), len(page), junk, content or within.content))
         stack.append(len(elements) - 1)
+        if tag != "body" and (marks := names & MARKS):
+            marked[stack[-1]] = marks
+        # Comments and teasers can be articles too, but only after the page's own.
+        if tag in CONTENT and not (articles and any(i in marked and marked[i] & FURTHER for i in stack if i not in articles)):
+            articles.update(stack)
     if at < len(page):
         texts.append((stack[-1], at, len(page), block))
+    # Names tell nothing against an article: they can be its topics, or the layout around it.
+    for i, e in enumerate(elements):
+        e.junk = e.junk or i in marked and i not in articles or i > 0 and elements[e.parent].junk
     return elements, texts
 
 

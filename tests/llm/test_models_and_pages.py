@@ -63,6 +63,16 @@ def test_markup():
     assert extract(None, set()) == extract("<nav>x</nav>", set()) == "" and extract("plain &amp; open <b", set()) == "plain & open"
 
 
+def test_names_tell_nothing_against_an_article():
+    article = "<article class='post social category-social tag-search'><p>Text</p><div class='share-buttons'>Share</div></article>"
+    assert extract(article, set()) == extract(f"<div class='layout no-sidebar'>{article}</div>", set()) == "Text"
+    assert extract(f"<div id=search><main class=alert>{article}</main></div><div class=widget>w</div>", set()) == "Text"
+    assert extract("<div class='no-sidebar post-alert'>Text</div><div class='x sidebar'>s</div><div id=site_footer>f</div>", set()) == "Text"
+    # Comments and teasers that are articles themselves, made up for the test.
+    assert extract(article + "<div id=comments><article>Nice</article></div><div class=related-posts><article>More</article></div>", set()) == "Text"
+    assert extract(f"<div class=comments>{article}</div>", set()) == "Text"
+
+
 def test_site_template_goes_where_pages_have_no_article(spark):
     page = lambda i: f"<body><div><i>All about our site</i></div><div><p>Text number {i}</p></div></body>"
     rows = [(i, f"http://a.example/{i}", page(i)) for i in range(8)] + [(9, None, page(9)), (10, "http://b.example/", None)]
