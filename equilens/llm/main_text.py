@@ -1,7 +1,8 @@
 """The main text of web pages, with each site's own template removed.
 
 The element subtrees around a page's article are hashed and counted per host;
-what recurs on many different pages of a host is its template and is deleted.
+what recurs on a quarter of a host's different pages is its template and is
+deleted.
 Elements that say themselves what they are (navigation, scripts, adverts,
 comments...) go as well, on hosts with few pages too.
 """
@@ -19,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import shared_dir, work_dir
 from .batches import add_columns, pieces
 
-# Different pages of a host on which a subtree must recur to count as template.
+# Different pages of a host on which a subtree must recur to count as template, and their share of all its different pages.
 LEAST_PAGES = 5
+LEAST_SHARE = 0.25
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -178,10 +180,12 @@ def host(url: str) -> Column:
 
 
 def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """Per host, the hashes of the subtrees that recur on ``least_pages`` pages with different articles.
+    """Per host, the hashes of the subtrees that recur on ``least_pages`` pages with different articles, and on LEAST_SHARE of all such pages.
 
-    Copies of one page count once, so that what they share is no template.
+    Copies of one page count once, so that what they share is no template. The
+    share keeps passages that a large site merely repeats now and then.
     """
+    shared_dir(pages.sparkSession)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "html"):
@@ -192,15 +196,16 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFram
                 own = [(elements[i].content, page[a:b]) for i, a, b, _ in texts if not elements[i].junk]
                 # Without an article, the whole text tells one page from another.
                 article = digest("".join([t for content, t in own if content] or [t for _, t in own]))
-                rows |= {(name, h, article) for h in found}
-            columns = list(zip(*rows, strict=True)) if rows else [(), (), ()]
+                # The row without a subtree counts the page itself.
+                rows |= {(name, h, article) for h in (None, *found)}
+            columns = list(zip(*rows, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())], names=["host", "subtree", "article"])
 
     seen = pages.select(host("url").alias("host"), "html").mapInArrow(hashes, "host string, subtree long, article long").distinct()
-    return (
-        seen.groupBy("host", "subtree").count().where(F.col("count") >= least_pages)
-        .groupBy("host").agg(F.collect_set("subtree").alias("template"))
-    )
+    counts = seen.groupBy("host", "subtree").count().where(F.col("count") >= least_pages).checkpoint()
+    sites = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
+    recurring = counts.where("subtree is not null").join(sites, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
+    return recurring.groupBy("host").agg(F.collect_set("subtree").alias("template"))
 
 
 def main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:

@@ -81,6 +81,13 @@ def test_site_template_goes_where_pages_have_no_article(spark):
     assert got[9] == "All about our site\nText number 9" and got[10] == ""
 
 
+def test_passages_that_a_large_site_repeats_stay(spark):
+    page = lambda i: f"<body><div>All about our site</div><div><p>Text number {i}</p>{'<p>Well said</p>' if i % 5 == 0 else ''}</div></body>"
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(40)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text number {i}" + ("\nWell said" if i % 5 == 0 else "") for i in range(40)}
+
+
 def test_neighbours_match_brute_force(spark):
     rng = random.Random(4)
     rows = [(i, [rng.gauss(0, 1) for _ in range(12)]) for i in range(600)]
