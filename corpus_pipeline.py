@@ -26,16 +26,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares most shingles; a repeated row stays once."""
-    groups = similar_sets.similar_groups(docs)
-    kept = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """One document of each group that shares most shingles; a repeated row, with the same id and text, stays once.
+
+    It is the one with the smallest id. Rows without an id come last, and rows
+    that share an id but not the text are documents of their own.
+    """
+    own = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = similar_sets.similar_groups(own.select(F.col("_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    kept = own.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(F.min_by("_key", order).alias("_key"))
+    return own.join(kept, "_key", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of twenty words or more that an earlier one has; ``n_chars`` follows the text."""
-    left = repeats.remove_repeats(docs)
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without passages of twenty words or more that an earlier one has; ``n_chars`` follows the text.
+
+    Those without an id come last, in an order that their texts give.
+    """
+    last = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    left = repeats.remove_repeats(docs.withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", last)))
+    return left.withColumn("doc_id", F.col("_id")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
