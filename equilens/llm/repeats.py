@@ -1,12 +1,11 @@
 """Removing passages that already occur earlier in the corpus.
 
-A relative Lempel-Ziv parse with everything that starts earlier as its
-reference. The reference is indexed in blocks by fingerprint, each a task's
-work. Fingerprints are the least hashes of eight words in each window of
-twenty, so that a passage picks the same ones wherever it stands, and they cut
-a text into factors. A factor that occurs earlier as a whole repeats; at the
-border of a repeated passage, where only part of a factor does, its windows are
-looked up one by one.
+Each text is cut into factors by its own fingerprints, and these are looked up
+in an index of all texts, whose blocks are each a task's work. Fingerprints are
+the least hashes of eight words in each window of twenty, so that a passage
+picks the same ones, and is cut alike, wherever it stands. A factor that occurs
+earlier as a whole repeats; at the border of a repeated passage, where only part
+of a factor does, its windows are looked up one by one.
 """
 
 from __future__ import annotations
