@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from equilens.llm.periodic_runs import longest_lyndon_words, periodic_runs, runs_of
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
 
 def all_runs(words, least=6, exponent=4):
     found = set()
@@ -55,9 +57,9 @@ def test_documents(spark, documents, texts):
     docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("Runs", F.lit("clashes")).repartition(3)
     got, want = [], []
     for r in periodic_runs(docs).collect():
-        got.append((str(r.doc_id), r.text, r.n_words, [tuple(run) for run in r.runs], r.collapsed if r.text is None else r.collapsed.split()))
+        got.append((str(r.doc_id), r.text, r.n_words, [tuple(run) for run in r.runs], r.collapsed if r.text is None else WORD.findall(r.collapsed)))
     for i, text in texts:
-        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        words = WORD.findall(text or "")
         runs = all_runs(words) if len(words) < 1000 else [(0, len(words), 2)]
         gone = {k for start, n, period in runs for k in range(start + period, start + n)}
         want.append((str(i), text, len(words), runs, text if text is None else [w for k, w in enumerate(words) if k not in gone]))
