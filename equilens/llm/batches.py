@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -51,9 +51,25 @@ def add_columns(
     return rows.mapInArrow(run, schema)
 
 
+def unused(rows: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many more underscores before it as no column of ``rows`` has in any case."""
+    taken, free = {c.lower() for c in rows.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        free.append(name)
+    return free
+
+
+def hash_bound(most: int, n: int) -> int:
+    """Of ``n`` evenly spread 64-bit hashes, about ``most`` are below this; ``n`` may be of any size."""
+    return (most << 64) // n - (1 << 63)
+
+
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows at most, picked by a hash of ``key``; all rows when there are no more."""
     n = rows.count()
     if n <= most:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < 1_000_000 * most // n)
+    return rows.where(F.xxhash64(F.col(key)) < hash_bound(most, n))

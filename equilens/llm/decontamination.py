@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from .batches import add_columns
+from .batches import add_columns, unused
 
 WINDOW = 10
 # Words in one automaton; a larger set of items takes one more reading of the documents for each.
@@ -82,6 +82,7 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     """
     spark = documents.sparkSession
     groups = [spark.sparkContext.broadcast(g) for g in _window_groups(items, window)]
+    [kept] = unused(documents, "_found")
     rows = documents
     for k, group in enumerate(groups):
         last = k == len(groups) - 1
@@ -89,7 +90,7 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, window: int = WINDOW)
         def scan(piece: pa.RecordBatch, group: Broadcast = group, last: bool = last, k: int = k) -> list[pa.Array]:
             automaton = _automaton(group)
             texts = piece.column("text").to_pylist()
-            earlier = piece.column("_found").to_pylist() if k else [[]] * len(texts)
+            earlier = piece.column(kept).to_pylist() if k else [[]] * len(texts)
             found, out = [], {"n_words": [], "n_hit": [], "item_ids": [], "spans": []}
             for text, before in zip(texts, earlier, strict=True):
                 own = words(text)
@@ -106,8 +107,8 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, window: int = WINDOW)
             return [pa.array(out["n_words"], pa.int64()), pa.array(out["n_hit"], pa.int64()), pa.array(out["item_ids"], pa.list_(pa.string())), pa.array(out["spans"], SPANS_ARROW)]
 
         added = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start:long,end:long>>"
-        rows = add_columns(rows, added if last else f"_found {FOUND}", scan)
-    return rows.drop("_found")
+        rows = add_columns(rows, added if last else f"{kept} {FOUND}", scan)
+    return rows.drop(kept)
 
 
 FOUND_ARROW = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

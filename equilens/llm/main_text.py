@@ -1,8 +1,8 @@
 """The main text of web pages, with each site's own template removed.
 
-The element subtrees around a page's article are hashed and counted per host;
-what recurs on a quarter of a host's different pages is its template and is
-deleted.
+Element subtrees are hashed and counted per host. What recurs on a quarter of a
+host's different pages is its template and is deleted; so are boxes within
+articles that recur on half of them, but no single paragraph there.
 Elements that say themselves what they are (navigation, scripts, adverts,
 comments...) go as well, on hosts with few pages too.
 """
@@ -26,6 +26,9 @@ from .batches import add_columns, pieces
 # Different pages of a host on which a subtree must recur to count as template, and their share of all its different pages.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.25
+# Within articles genuine paragraphs recur as well, so there only boxes count, from a larger share on.
+LEAST_SHARE_INSIDE = 0.5
+BOXES = frozenset("div section ul ol dl table figure".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -71,6 +74,7 @@ class Element:
     end: int
     junk: bool
     content: bool
+    hidden: bool
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, int, int, int]]]:
@@ -80,7 +84,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, int, int]]]:
     piece of text. Markup left open, or cut off by the end of the page, is
     closed there.
     """
-    elements = [Element("", -1, 0, len(page), False, False)]
+    elements = [Element("", -1, 0, len(page), False, False, False)]
     texts: list[tuple[int, int, int, int]] = []
     stack, at, block = [0], 0, 0
     marked: dict[int, set[str]] = {}  # elements whose names mark them
@@ -121,8 +125,9 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, int, int]]]:
         within = elements[stack[-1]]
         content = tag in CONTENT or tag in _SCOPES and not names.isdisjoint(("main", "main-content"))
         # An article has a header and a title of its own.
-        junk = (tag in BOILERPLATE and not (tag == "header" and within.content)) or bool(attributes and _HIDDEN.search(attributes))
-        elements.append(Element(tag, stack[-1], m.start(), len(page), junk, content or within.content))
+        hidden = bool(attributes and _HIDDEN.search(attributes))
+        junk = hidden or (tag in BOILERPLATE and not (tag == "header" and within.content))
+        elements.append(Element(tag, stack[-1], m.start(), len(page), junk, content or within.content, hidden))
         stack.append(len(elements) - 1)
         if tag != "body" and (marks := names & MARKS):
             marked[stack[-1]] = marks
@@ -131,6 +136,15 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, int, int]]]:
             articles.update(stack)
     if at < len(page):
         texts.append((stack[-1], at, len(page), block))
+    # Some sites wrap whole pages in a form.
+    forms = [i for i, e in enumerate(elements) if e.tag == "form"]
+    if forms:
+        written = [(a, len(page[a:b].strip())) for _, a, b, _ in texts]
+        half = sum(n for _, n in written) / 2
+        for i in forms:
+            e = elements[i]
+            around = i in articles if articles else sum(n for a, n in written if e.start <= a < e.end) > half
+            e.junk = e.junk and (not around or e.hidden)
     # Names tell nothing against an article: they can be its topics, or the layout around it.
     for i, e in enumerate(elements):
         e.junk = e.junk or i in marked and i not in articles or i > 0 and elements[e.parent].junk
@@ -142,19 +156,27 @@ def digest(text: str) -> int:
 
 
 def subtrees(page: str, elements: list[Element]) -> list[tuple[int, int]]:
-    """Each countable subtree's place among ``elements`` and its hash.
+    """Each countable subtree's place among ``elements`` and its hash, which is odd within an article.
 
-    Those that lie in an article, or have one in them, are its text and are
-    never template; neither are inline elements.
+    Articles, elements with one in them and inline elements are never template;
+    within an article, only boxes can be.
     """
     around = {0}
     for i, e in enumerate(elements):
-        if e.content:
+        if e.content and not elements[e.parent].content:
             at = i
             while at >= 0 and at not in around:
                 around.add(at)
                 at = elements[at].parent
-    return [(i, digest(page[e.start : e.end])) for i, e in enumerate(elements) if i not in around and e.tag not in INLINE and e.tag not in ("html", "body", "head")]
+    counted = (i for i, e in enumerate(elements) if i not in around and (e.tag in BOXES if e.content else e.tag not in INLINE and e.tag not in ("html", "body", "head")))
+    return [(i, digest(page[elements[i].start : elements[i].end]) & ~1 | elements[i].content) for i in counted]
+
+
+def _in_paragraph(elements: list[Element], i: int) -> bool:
+    """Whether text lies in a paragraph outside all articles."""
+    while i and elements[i].tag in INLINE:
+        i = elements[i].parent
+    return elements[i].tag == "p" and not elements[i].content
 
 
 def extract(page: str | None, template: set[int]) -> str:
@@ -165,10 +187,18 @@ def extract(page: str | None, template: set[int]) -> str:
     for i, e in enumerate(elements):
         if e.junk or e.parent in gone:
             gone.add(i)
-    only_content = any(elements[i].content and i not in gone and page[a:b].strip() for i, a, b, _ in texts)
+    left = [(i, len(page[a:b].strip())) for i, a, b, _ in texts if i not in gone]
+    articles: dict[int, int] = {}
+    for i, n in left:
+        if elements[i].content and n:
+            while elements[elements[i].parent].content:
+                i = elements[i].parent
+            articles[i] = articles.get(i, 0) + n
+    # Short articles beside a longer text are teasers.
+    teasers = len(articles) > 1 and sum(n for i, n in left if _in_paragraph(elements, i)) > max(articles.values())
     lines: dict[int, list[str]] = {}
     for i, a, b, block in texts:
-        if i not in gone and (elements[i].content or not only_content):
+        if i not in gone and (elements[i].content != teasers or not articles):
             lines.setdefault(block, []).append(page[a:b] or " ")
     found = (" ".join(html.unescape("".join(parts)).split()) for parts in lines.values())
     return "\n".join(line for line in found if line)
@@ -180,8 +210,10 @@ def host(url: str) -> Column:
 
 
 def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """Per host, the hashes of the subtrees that recur on ``least_pages`` pages with different articles, and on LEAST_SHARE of all such pages.
+    """Per host, the hashes of the subtrees that recur on ``least_pages`` pages with different articles, and on a share of all such pages.
 
+    By that share, a host has at most four times as many of them as a page has
+    subtrees, however many pages there are.
     Copies of one page count once, so that what they share is no template. The
     share keeps passages that a large site merely repeats now and then.
     """
@@ -204,7 +236,8 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFram
     seen = pages.select(host("url").alias("host"), "html").mapInArrow(hashes, "host string, subtree long, article long").distinct()
     counts = seen.groupBy("host", "subtree").count().where(F.col("count") >= least_pages).checkpoint()
     sites = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
-    recurring = counts.where("subtree is not null").join(sites, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
+    share = F.when(F.col("subtree") % 2 == 0, LEAST_SHARE).otherwise(LEAST_SHARE_INSIDE)
+    recurring = counts.where("subtree is not null").join(sites, "host").where(F.col("count") >= share * F.col("pages"))
     return recurring.groupBy("host").agg(F.collect_set("subtree").alias("template"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
+from .batches import unused
 from .ranks import group_ranks
 
 ROWS_IN_A_TASK = 1_000_000
@@ -64,24 +65,24 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     spark = rows.sparkSession
     shared_dir(spark)
-    stored = rows.drop("shard", "slot").select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
-    ).checkpoint()
-    sizes = sorted((r[0], r[1]) for r in stored.groupBy("_part").count().collect())
+    rows = rows.drop("shard", "slot")
+    part, row, at, piece, p, cuts = unused(rows, "_part", "_row", "_at", "_piece", "_p", "_cuts")
+    stored = rows.select("*", F.spark_partition_id().alias(part), F.monotonically_increasing_id().alias(row)).checkpoint()
+    sizes = sorted((r[0], r[1]) for r in stored.groupBy(part).count().collect())
     matrix = communication_matrix([n for _, n in sizes], shards, seed)
-    cuts = [{"p": p, "cuts": np.cumsum(row).tolist()} for (p, _), row in zip(sizes, matrix, strict=True)]
+    ends = [{p: number, cuts: np.cumsum(counts).tolist()} for (number, _), counts in zip(sizes, matrix, strict=True)]
     # One row per stored partition.
     matrix_rows = spark.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(cuts)), "array<struct<p:int,cuts:array<long>>>"))
+        F.inline(F.from_json(F.lit(json.dumps(ends)), f"array<struct<{p}:int,{cuts}:array<long>>>"))
     )
-    first = F.row_number().over(Window.partitionBy("_part").orderBy(F.xxhash64(F.lit(seed), F.lit("first"), "_row"), "_row")) - 1
+    first = F.row_number().over(Window.partitionBy(part).orderBy(F.xxhash64(F.lit(seed), F.lit("first"), row), row)) - 1
     tasks = 1 + sum(n for _, n in sizes) // shards // ROWS_IN_A_TASK
     dealt = (
-        stored.withColumn("_at", first)
-        .join(F.broadcast(matrix_rows), F.col("_part") == F.col("p"))
-        .withColumn("shard", F.size(F.filter("cuts", lambda c: c <= F.col("_at"))))
-        .withColumn("_piece", F.pmod(F.xxhash64(F.lit(seed), F.lit("piece"), "_row"), F.lit(tasks)))
-        .drop("_part", "_at", "p", "cuts")
+        stored.withColumn(at, first)
+        .join(F.broadcast(matrix_rows), F.col(part) == F.col(p))
+        .withColumn("shard", F.size(F.filter(cuts, lambda c: c <= F.col(at))))
+        .withColumn(piece, F.pmod(F.xxhash64(F.lit(seed), F.lit("piece"), row), F.lit(tasks)))
+        .drop(part, at, p, cuts)
     )
-    order = [F.xxhash64(F.lit(seed), F.lit("second"), "_row"), F.col("_row")]
-    return group_ranks(dealt, "shard", "_piece", order, "slot").drop("_piece", "_row")
+    order = [F.xxhash64(F.lit(seed), F.lit("second"), row), F.col(row)]
+    return group_ranks(dealt, "shard", piece, order, "slot").drop(piece, row)

@@ -3,7 +3,7 @@
 Only for tokenizers that never join text across a blank or a line break, such
 as BPE vocabularies with word ends that drop white space: there the ids of a
 text are the ids of its words, one after the other. Such tokenizers also part
-letters and digits from the punctuation after them.
+plain letters and digits from the punctuation after them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 
 CACHED_WORDS = 1_000_000
 END_ID = 1
-CLOSING = r"([\pL\pN])([!-&(-/:-@\[-`{-~]+)"
+# Other letters may end in a mark of their own, which the tokenizer joins to the punctuation.
+CLOSING = r"([a-z0-9])([!-&(-/:-@\[-`{-~]+)"
 
 
 def default_tokenizer() -> str:

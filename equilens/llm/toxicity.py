@@ -24,10 +24,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import add_columns, bounded_sample, pieces
+from ..session import shared_dir
+from .batches import add_columns, bounded_sample, pieces, unused
 
 TRAINING_ROWS = 20_000
-LEXICON_TERMS = 5_000
 PREFIXES = (4, 5, 6, 7)
 # How strongly a term must be tied to toxic texts: log ratio of its shares, and that times its toxic texts.
 LEAST_WEIGHT, LEAST_EVIDENCE = 2.0, 15.0
@@ -110,7 +110,6 @@ def _learn_weights(rows: DataFrame) -> dict[str, float]:
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("weight", weight)
         .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("weight") * F.col("toxic") >= LEAST_EVIDENCE))
-        .orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(LEXICON_TERMS)
     )
     return {r.term: r.weight for r in terms.select("term", "weight").collect()}
 
@@ -122,27 +121,33 @@ def train(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, most: i
     the lexicon is empty and every text scores low.
     """
     rows = bounded_sample(labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")), "doc_id", most)
+    shared_dir(labelled.sparkSession)
+    rows = rows.checkpoint()  # bounded, and read by every step below
     weights = _learn_weights(rows)
     if not weights:
         return ToxicityModel({}, exceptions)
     model = ToxicityModel(weights, exceptions)
-    features = _with_findings(rows, model).select(F.col("toxic").alias("label"), array_to_vector("_found").alias("features"))
+    features = _with_findings(rows, model, "_found").select(F.col("toxic").alias("label"), array_to_vector("_found").alias("features"))
     fitted = LogisticRegression(regParam=0.001, maxIter=50, standardization=False).fit(features.checkpoint())
     return ToxicityModel(weights, exceptions, float(fitted.intercept), tuple(float(x) for x in fitted.coefficients))
 
 
-def _with_findings(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+def _with_findings(rows: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def find(piece: pa.RecordBatch) -> list[pa.Array]:
         automaton = _loaded(shared)
         return [pa.array([findings(automaton, t) for t in piece.column("text").to_pylist()], pa.list_(pa.float64()))]
 
-    return add_columns(rows, "_found array<double>", find)
+    return add_columns(rows, f"{name} array<double>", find)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance from 0 to 1 that the text is toxic; null and empty texts score as clean ones."""
-    found = _with_findings(documents.drop("score"), model)
-    sum_ = F.lit(model.bias) + model.slopes[0] * F.col("_found")[0] + model.slopes[1] * F.col("_found")[1]
-    return found.withColumn("score", 1 / (1 + F.exp(-sum_))).drop("_found")
+    """Add ``score``, the chance from 0 to 1 that the text is toxic; null and empty texts score as clean ones.
+
+    A column named ``score`` is replaced.
+    """
+    [name] = unused(documents, "_found")
+    found = _with_findings(documents.drop("score"), model, name)
+    sum_ = F.lit(model.bias) + model.slopes[0] * F.col(name)[0] + model.slopes[1] * F.col(name)[1]
+    return found.withColumn("score", 1 / (1 + F.exp(-sum_))).drop(name)

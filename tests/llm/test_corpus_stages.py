@@ -24,3 +24,20 @@ def test_passages_are_cut_from_documents_without_id(spark):
     left = [(r.doc_id, " ".join((r.text or "").split())) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()]
     assert (3, passage) in left and (None, "before after") in left and len(left) == len(rows)
     assert sum(other in text for _, text in left) == 1 and (None, "own") in left
+
+
+def test_stages_keep_all_columns_of_any_table(spark, tmp_path):
+    names = "lang string, n_chars long, score int, N_words int, n_hit int, _found int, spans string, component_id int"
+    row = ("en", 0, 1, 2, 3, 4, "5", 6)
+    rows = [(i, t, *row) for i, t in enumerate(["one two three", "grobble " * 3, None, "", "x " * 12 + "end"])]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, {names}")
+    spark.createDataFrame([("q1", " ".join(["x"] * 10))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        got = kept.collect()
+        assert {r.doc_id for r in got} == ({0, 1, 2, 3} if stage is corpus_pipeline.drop_contaminated else {0, 1, 2, 3, 4})
+        assert all((r.lang, *r[4:]) == ("en", *row[2:]) for r in got)
+        assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+    assert corpus_pipeline.pack_sequences(spark, docs.where("false"), "").count() == 0

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from equilens.llm.batches import hash_bound
 from equilens.llm.language import best_path, predict
 from equilens.llm.language import train as train_language
 from equilens.llm.main_text import extract, main_text
@@ -101,3 +102,27 @@ def test_neighbours_match_brute_force(spark):
         want |= {(q, k + 1): i for k, (_, i) in enumerate(near)}
     assert got.keys() == want.keys() and sum(got[k] == want[k] for k in want) >= 0.97 * len(want)
     assert nearest(vectors.where("false"), vectors, 10).count() == 0
+
+
+def test_layout_forms_and_teasers():
+    article = "<article><p>Text</p><form>Your name</form></article>"
+    assert extract(f"<form id=page><nav>n</nav>{article}</form><form>Search</form>", set()) == "Text"
+    assert extract("<form><div><p>A long enough text</p></div><aside>a</aside></form>", set()) == "A long enough text"
+    assert extract("<form>Your name</form><p>A long enough text</p>", set()) == "A long enough text"
+    assert extract(f"<form hidden>{article}</form><p>Other</p>", set()) == "Other"
+    teasers = "<article><h2>More</h2></article><article><h2>Again</h2></article>"
+    assert extract(f"<div><h1>Title</h1><p>The text of <i>this</i> page</p></div>{teasers}", set()) == "Title\nThe text of this page"
+    assert extract(f"<p>Two</p>{teasers}", set()) == "More\nAgain"
+
+
+def test_boxes_that_every_article_of_a_site_holds_go(spark):
+    page = lambda i: f"<article><p>Text number {i}</p><p>Well said</p><div>About <b>our</b> site</div><div>Box {i}</div></article>"
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(12)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text number {i}\nWell said\nBox {i}" for i in range(12)}
+
+
+def test_samples_of_any_size():
+    for n in (20_001, 10**6, 5 * 10**10, 10**15):
+        below = hash_bound(20_000, n) + 2**63
+        assert 0 < below < 2**64 and abs(below * n / 2**64 - 20_000) < 1

@@ -4,13 +4,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from equilens.llm import token_files
 from equilens.llm.packing import pack, plan, token_pieces
 from equilens.llm.sharding import communication_matrix, draw, shuffle_into_shards
-from equilens.llm.tokens import default_tokenizer
+from equilens.llm.tokens import default_tokenizer, encoder
 from equilens.session import work_dir
 
 
@@ -31,6 +32,13 @@ def test_token_table_round_trip(spark, documents, texts, nothing, tmp_path):
     assert token_files.stored_token_table(nothing, work_dir(spark)).count() == 0
 
 
+def test_marks_that_letters_end_in_join_the_punctuation(spark):
+    rng = random.Random(9)
+    odd = ["TÜRKİYE CUMHURİYETİ.", "क़, ख़! ग़", "Å.é!ñ?", "İ", "x.İ.y", "ﬁ-ﬂ", "日本。語."] + ["".join(rng.choice("aZ9İक़é.,!- \n'") for _ in range(30)) for _ in range(300)]
+    got, ends = encoder(default_tokenizer()).encode(pa.array(odd))
+    assert [x.tolist() for x in np.split(got, ends[:-1])] == [ids for _, ids in ids_of(enumerate(odd))]
+
+
 def test_blocks_decode_from_any_mark_and_notice_damage():
     ids = np.random.default_rng(0).zipf(1.4, token_files.BLOCK + 77).astype(np.uint32) % 5000
     segment = token_files.encode_segment(ids)
@@ -95,6 +103,8 @@ def test_shards_are_exact_and_repeatable(documents, texts, nothing):
     assert Counter((r.doc_id, r.text) for r in shards) == Counter(texts)
     assert all(sorted(r.slot for r in shards if r.shard == s) == list(range(n)) for s, n in sizes.items())
     assert shuffle_into_shards(nothing, 7).count() == 0
+    clashing = documents.selectExpr("*", "1 p", "2 cuts", "3 _row", "4 _n", "5 _g", "6 _P")
+    assert sorted((r.doc_id, r.p, r.cuts, r["_row"], r["_n"], r["_g"], r["_P"]) for r in shuffle_into_shards(clashing, 3).collect()) == sorted((i, 1, 2, 3, 4, 5, 6) for i, _ in texts)
 
 
 def test_matrix_keeps_margins_and_draws_have_the_right_mean():
