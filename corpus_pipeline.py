@@ -18,11 +18,22 @@ from equilens.session import shared_dir, work_dir
 TOXIC = 0.5
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with all other columns in one, so that none clashes with what a stage adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *others).alias("_others"))
+
+
+def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``docs`` as they were."""
+    return rows.select(*(c if c in ("doc_id", "text") else F.col("_others").getField(c).alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon learnt from ``labels`` does not find toxic."""
     shared_dir(spark)
     model = toxicity.train(labelled_for_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return toxicity.score(docs, model).where(F.col("score") < TOXIC).select(docs.columns)
+    return _put_back(toxicity.score(_set_aside(docs), model).where(F.col("score") < TOXIC), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,14 +56,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Those without an id come last, in an order that their texts give.
     """
     last = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    left = repeats.remove_repeats(docs.withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", last)))
-    return left.withColumn("doc_id", F.col("_id")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = repeats.remove_repeats(_set_aside(docs).withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", last)))
+    left = _put_back(left.withColumn("doc_id", F.col("_id")), docs)
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no ten words of a ``benchmark`` item, nor a shorter item whole."""
-    found = decontamination.benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where("n_hit = 0").select(docs.columns)
+    found = decontamination.benchmark_hits(_set_aside(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _put_back(found.where("n_hit = 0"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
