@@ -30,6 +30,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(start, end - start)
             start = end
+        # The worker lives on for other tasks, which need the memory as well.
+        pa.default_memory_pool().release_unused()
 
 
 def add_columns(
