@@ -7,14 +7,17 @@ on an array of the features, by position.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import INF
 from ..functions.valuation import RATIO_NAMES
 from .peers import PEER_KEYS
+from .ridge import covariances, cross_products
 from .series import with_history, with_positions
 from .tones import DEFAULT_TONES
 
@@ -24,7 +27,7 @@ FEATURE_NAMES = ["volume", "f_score", "enterprise_value", *RATIO_NAMES, *PEER_KE
 WINDOW = 4
 
 
-def _feature_value(name: str) -> Column:
+def feature_value(name: str) -> Column:
     if name in ("volume", "f_score", "enterprise_value"):
         return F.col(name).cast("double")
     if name in RATIO_NAMES:
@@ -54,7 +57,7 @@ def feature_table(
         "ticker", F.col("text_date").alias("date"), *[F.col(t) for t in DEFAULT_TONES]
     )
     joined = comp.join(tones, ["ticker", "date"], "left")
-    values = {n: _feature_value(n) for n in features}
+    values = {n: feature_value(n) for n in features}
     complete = F.col(TARGET).isNotNull()
     for v in values.values():
         complete = complete & v.isNotNull()
@@ -207,6 +210,23 @@ def describe(table: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataF
     )
 
 
+def correlations(scaled: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Pearson's correlation of each two columns, the earlier one first; NULL if either has one value throughout.
+
+    One pass adds up the products of all columns; the pairs come from these sums.
+    """
+    names = [TARGET, *features]
+    products = cross_products(scaled.select(F.lit("all").alias("part"), F.concat(F.array(TARGET), _values(features)).alias("values")))
+    found = []
+    if products:
+        _, covariance = covariances(products["all"])
+        spread = np.sqrt(np.diag(covariance))
+        for i, j in itertools.combinations(range(len(names)), 2):
+            both = spread[i] * spread[j]
+            found.append((names[i], names[j], int(products["all"][0, 0]), min(1.0, max(-1.0, float(covariance[i, j] / both))) if both else None))
+    return scaled.sparkSession.createDataFrame(found, "column_a string, column_b string, n_rows long, correlation double")
+
+
 def quartiles_approx(table: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles of every column over all stocks and days from mergeable
     quantile sketches (rank error about n / accuracy)."""

@@ -3,24 +3,19 @@ and reading the training logs of sequence models trained elsewhere."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .features import TARGET
+from .ridge import cross_products, linear, ridge_path
 
 
-def flat_vector(x: str = "x") -> Column:
-    return array_to_vector(F.flatten(F.col(x)))
-
-
-# Penalties tried from strongest to weakest; each step is one training round.
-PENALTY_PATH = [1e3, 1e2, 3e1, 1e1, 3.0, 1.0, 0.3, 0.1, 0.03, 0.01, 0.003, 0.001, 0.0003, 0.0001]
+# Penalties tried from strongest to weakest; each is one training round.
+PENALTY_PATH = np.geomspace(1e3, 1e-7, 500).tolist()
 
 
 class PooledForecaster:
@@ -29,71 +24,47 @@ class PooledForecaster:
     window.
 
     Training walks down a path of ridge penalties, from one so strong that
-    the model is the per-stock mean to almost none. Each step is solved
-    exactly from one distributed pass (normal equations, 4 x features
-    columns), its validation loss is recorded, and the walk stops after
-    ``patience`` steps without a lower validation loss; the step with the
-    lowest validation loss is kept.
+    the model is the per-stock mean to almost none, and stops after
+    ``patience`` rounds without a lower validation loss; the round with the
+    lowest one is kept. All rounds come from one pass over the windows.
     """
 
-    def __init__(self, means: DataFrame, overall: float, model: LinearRegressionModel, history: list[tuple]):
+    def __init__(self, means: DataFrame, overall: float, weights: np.ndarray, history: list[tuple]):
         self.means = means
         self.overall = overall
-        self.model = model
+        self.weights = weights
         self.history = history
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """A prediction for every sample; a stock without training samples starts from the mean of all."""
-        feats = samples.join(self.means, "ticker", "left").select(
-            "ticker", "label_date", "y", F.coalesce("_mean", F.lit(self.overall)).alias("_mean"),
-            flat_vector().alias("features"),
-        )
-        return self.model.transform(feats).select(
-            "ticker", "label_date", "y", (F.col("_mean") + F.col("prediction")).alias("prediction")
+        return samples.join(self.means, "ticker", "left").select(
+            "ticker", "label_date", "y",
+            (F.coalesce("_mean", F.lit(self.overall)) + linear(F.flatten("x"), self.weights)).alias("prediction"),
         )
 
+    def coefficients(self, spark) -> DataFrame:
+        """The intercept (at 0) and the weight of each place of the flattened window."""
+        return spark.createDataFrame(list(enumerate(self.weights.tolist())), "place int, weight double")
+
     def loss_history(self, spark) -> DataFrame:
         return spark.createDataFrame(self.history, "round int, reg_param double, train_loss double, val_loss double")
 
 
-def _mse(model: LinearRegressionModel, rows: DataFrame) -> float | None:
-    out = model.transform(rows).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()
-    return None if out is None else out[0]
-
-
-def train_pooled(samples: DataFrame, path=PENALTY_PATH, patience: int = 30) -> PooledForecaster:
+def train_pooled(samples: DataFrame, path: Sequence[float] = PENALTY_PATH, patience: int = 30) -> PooledForecaster:
     """Fit the pooled forecaster on 'train' samples, choosing the penalty on
-    'validation' samples."""
+    'validation' samples. The samples are read twice: for the means, and for
+    all that the rounds need."""
     train = samples.filter(F.col("split") == "train")
-    means = train.groupBy("ticker").agg(F.avg("y").alias("_mean"))
-    overall = train.agg(F.avg("y")).first()[0] or 0.0
-
-    def rows(split: str) -> DataFrame:
-        return (
-            samples.filter(F.col("split") == split)
-            .join(means, "ticker", "left")
-            .select(flat_vector().alias("features"), (F.col("y") - F.coalesce("_mean", F.lit(overall))).alias("label"))
-        )
-
-    train_rows, val_rows = rows("train").cache(), rows("validation").cache()
-    history, best, best_loss, since_best = [], None, None, 0
-    for i, reg in enumerate(path):
-        lr = LinearRegression(
-            featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-            solver="normal", standardization=True,
-        )
-        model = lr.fit(train_rows)
-        val = _mse(model, val_rows)
-        history.append((i, reg, float(model.summary.meanSquaredError), val))
-        if best is None or (val is not None and (best_loss is None or val < best_loss)):
-            best, best_loss, since_best = model, val, 0
-        else:
-            since_best += 1
-            if since_best >= patience:
-                break
-    train_rows.unpersist()
-    val_rows.unpersist()
-    return PooledForecaster(means, overall, best, history)
+    means = train.groupBy("ticker").agg(F.avg("y").alias("_mean"), F.count("y").alias("_n")).checkpoint()
+    overall = means.agg(F.try_divide(F.sum(F.col("_mean") * F.col("_n")), F.sum("_n"))).first()[0] or 0.0
+    means = means.drop("_n")
+    rest = F.col("y") - F.coalesce("_mean", F.lit(overall))
+    rows = samples.filter(F.col("split") != "test").join(means, "ticker", "left")
+    products = cross_products(rows.select(F.col("split").alias("part"), F.concat(F.flatten("x"), F.array(rest)).alias("values")))
+    if "train" not in products:
+        return PooledForecaster(means, overall, np.zeros(1), [])
+    found = ridge_path(products["train"], products.get("validation"), path, patience)
+    return PooledForecaster(means, overall, found.weights, found.history)
 
 
 def mean_of_first_feature(x: Column) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ..operators import features as fts
 from ..operators import forecast as fc
+from ..operators import next_day as nxt
 from ..operators.tones import daily_tone_features as tone_features_of
-from ..session import shared_dir, table_store, work_dir
+from ..session import shared_dir, table_store
 from ..sources import read_landed
 from .fundamentals import FUNDAMENTAL_INPUTS, input_fingerprint, saved_comparables
 from .news import NEWS_INPUTS, saved_daily_tones
@@ -85,6 +86,12 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fts.describe(feature_table(spark, data_dir))
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's correlation of each pair of model columns over all stocks, to
+    find features that tell nothing about the target or repeat another."""
+    return fts.correlations(minmax_scale(spark, data_dir))
+
+
 def feature_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return fts.quartiles_approx(feature_table(spark, data_dir))
 
@@ -126,10 +133,11 @@ def forecast_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the pooled forecaster, store its coefficients, its loss per round
     and the test predictions, and return the predictions."""
     samples = stored_samples(spark, data_dir)
+    shared_dir(spark)
     model = fc.train_pooled(samples)
     key = _key(spark, data_dir)
-    model.model.write().overwrite().save(f"{work_dir(spark)}/models/pooled_{key}")
     store = table_store(spark)
+    store.replace(f"pooled_weights_{key}", model.coefficients(spark))
     store.replace(f"pooled_means_{key}", model.means)
     store.replace(f"pooled_loss_history_{key}", model.loss_history(spark))
     predictions = model.predict(samples.filter(F.col("split") == "test"))
@@ -156,6 +164,24 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.actual_vs_predicted(inverse_scale(spark, data_dir), model_rows(spark, data_dir))
 
 
+def next_day_forecast(spark: SparkSession, data_dir: str, as_of: str = END_DATE) -> DataFrame:
+    """Each traded stock's market cap on its next trading day, told from what is dated up to ``as_of``.
+
+    The fitted model and the forecasts are stored.
+    """
+    shared_dir(spark)
+    known = F.to_date(F.lit(as_of))
+    comp = saved_comparables(spark, data_dir).where(F.col("date") <= known)
+    tones = saved_daily_tones(spark, data_dir).where(F.col("text_date") <= known)
+    rows = nxt.known_values(comp, tone_features_of(tones))
+    last_date = comp.agg(F.max("date")).first()[0]
+    model = nxt.train(rows, last_date)
+    store = table_store(spark)
+    key = f"{_key(spark, data_dir)}_{as_of}"
+    store.replace(f"next_day_model_{key}", model.table(spark))
+    return store.replace(f"next_day_forecast_{key}", nxt.predict(rows.where(F.col("date") == F.lit(last_date)), model))
+
+
 def loss_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.loss_history_summary(read_landed(spark, data_dir, "training_log"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import news as nws
 from ..operators import panel as pnl
 from ..operators import refresh
+from ..operators import tone_model
 from ..operators import tones as tns
 from ..operators.series import with_history
 from ..session import table_store
@@ -207,6 +208,21 @@ def tone_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tns.tone_coverage(saved_panel(spark, data_dir), daily_tone_features(spark, data_dir))
 
 
+def tone_model_train_score(spark: SparkSession, data_dir: str, cutoff: str = "2018-03-13") -> DataFrame:
+    """Learn the tone service's scores from texts before ``cutoff``, then score all texts since, and those it never scored.
+
+    The fitted model and the predicted tones are stored.
+    """
+    table = saved_daily_tones(spark, data_dir)
+    learnt = F.col("scored") & (F.col("text_date") < F.to_date(F.lit(cutoff)))
+    model = tone_model.train(table.where(learnt))
+    store = table_store(spark)
+    key = f"{input_fingerprint(spark, data_dir, NEWS_INPUTS)}_{cutoff}"
+    store.replace(f"tone_model_{key}", tone_model.weights_table(spark, model))
+    scored = tone_model.score(table.where(~learnt), model).select(*nws.TEXT_KEYS, *tns.DEFAULT_TONES, "scored")
+    return store.replace(f"predicted_tones_{key}", scored, sort_within=nws.TEXT_KEYS)
+
+
 # -- external scoring ----------------------------------------------------------
 
 REPLY_SCHEMA = "ticker string, text_date date, total_articles bigint, status int, body string, error string"

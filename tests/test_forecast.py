@@ -1,9 +1,11 @@
 import datetime as dt
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from equilens.operators.forecast import batch_predict, evaluate_mse, fit_per_ticker, train_pooled
+from equilens.operators.ridge import cross_products, ridge_path
 
 
 def planted_samples(spark, n=120):
@@ -39,6 +41,30 @@ def test_pooled_model_beats_per_ticker_mean(spark):
     assert sorted(r.prediction for r in preds.collect()) == sorted(r.prediction for r in again.collect())
 
 
+def test_patience_ends_training(spark):
+    history = train_pooled(planted_samples(spark)).history
+    losses = [h[3] for h in history]
+    best = losses.index(min(losses))
+    assert 0 < best and len(history) == best + 31 < 500
+    assert train_pooled(planted_samples(spark), patience=3).history[-1][0] <= best + 3
+
+
+def test_ridge_path_solves_its_equations(spark):
+    rng = np.random.default_rng(4)
+    x = np.hstack([rng.normal(2, 3, (80, 3)), np.full((80, 1), 7.0)])
+    y = x[:, 0] - 2 * x[:, 1] + rng.normal(0, 1, 80)
+    rows = spark.createDataFrame([("train", [*map(float, a), float(b)]) for a, b in zip(x, y)], "part string, values array<double>").repartition(5)
+    products = cross_products(rows)["train"]
+    full = np.hstack([np.ones((80, 1)), x, y[:, None]])
+    assert np.allclose(products, full.T @ full)
+    path = ridge_path(products, None, [0.3], 1)
+    spread = x[:, :3].std(0)
+    z, centred = (x[:, :3] - x[:, :3].mean(0)) / spread, y - y.mean()
+    want = np.linalg.solve(z.T @ z / 80 + 0.3 * np.eye(3), z.T @ centred / 80) / spread
+    assert np.allclose(path.weights[1:4], want) and path.weights[4] == 0
+    assert np.isclose(path.history[0][2], np.mean((y - path.weights[0] - x @ path.weights[1:]) ** 2))
+
+
 def test_per_ticker_models_and_fixed_model(spark):
     samples = planted_samples(spark)
     per = fit_per_ticker(samples)
