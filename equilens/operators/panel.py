@@ -92,6 +92,21 @@ def daily_returns(panel: DataFrame) -> DataFrame:
     return with_returns(panel).select("ticker", "date", "close", "daily_return")
 
 
+def share_count_check(panel: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per filing in force, how its diluted shares compare with the price feed's own count.
+
+    The ratio is the factor by which market caps differ from ones on the feed's
+    count. Days on which the feed has none, or 0, are counted but not compared.
+    """
+    feed = prices.select("ticker", "date", "shares_outstanding")
+    ratio = F.try_divide(F.col("shares_diluted"), F.col("shares_outstanding"))
+    rows = panel.select("ticker", "date", "report_date", "shares_diluted").join(feed, ["ticker", "date"], "left").withColumn("_ratio", ratio)
+    return rows.groupBy("ticker", "report_date").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_days"),
+        F.count("_ratio").alias("n_compared"), F.min("_ratio").alias("min_ratio"), F.max("_ratio").alias("max_ratio"),
+    )
+
+
 def market_cap_daily(panel: DataFrame) -> DataFrame:
     return panel.select("ticker", "date", "close", "shares_diluted", market_cap().alias("market_cap"))
 

@@ -7,7 +7,7 @@ aggregate with map-side combining, never a per-ticker sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import refresh
@@ -176,3 +176,37 @@ def price_revision_audit(history: DataFrame, updates: DataFrame) -> DataFrame:
             (F.try_divide(F.col("final_close"), F.col("first_close")) - F.lit(1.0)).alias("close_change"),
         )
     )
+
+
+def missing_price_days(clean: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every longest run of trading days on which a stock has no clean price.
+
+    A day on which any stock has one is a trading day. ``place`` tells whether
+    the run lies before the stock's first price, after its last, or inside;
+    ``n_in_updates`` how many of its days the downloaded batches have a close for.
+    """
+    # The calendar: one row per trading day.
+    days = clean.select("date").distinct().select("date", (F.row_number().over(Window.orderBy("date")) - 1).alias("_day")).checkpoint()
+    n_days = days.count()
+    priced = clean.select("ticker", "date").join(F.broadcast(days), "date")
+    series = Window.partitionBy("ticker").orderBy("_day")
+    before, after = F.lag("_day").over(series), F.lead("_day").over(series)
+    run = lambda first, last, place: F.struct(first.cast("int").alias("_from"), last.cast("int").alias("_to"), F.lit(place).alias("place"))
+    gaps = F.array(
+        run(F.coalesce(F.col("_before") + 1, F.lit(0)), F.col("_day") - 1, "inside"),
+        # After the last price, up to the end of the calendar.
+        run(F.when(F.col("_after").isNull(), F.col("_day") + 1), F.lit(n_days - 1), "after"),
+    )
+    found = priced.select("ticker", "_day", before.alias("_before"), after.alias("_after")).select("ticker", "_before", F.inline(gaps)).where("_from <= _to")
+    place = F.when((F.col("place") == "inside") & F.col("_before").isNull(), "before").otherwise(F.col("place"))
+    # A stock's days in the batches, no more than the calendar has.
+    sent = updates.where("close is not null").select("ticker", "date").distinct().join(F.broadcast(days), "date").groupBy("ticker").agg(F.collect_list("_day").alias("_sent"))
+    inside = F.filter("_sent", lambda d: d.between(F.col("_from"), F.col("_to")))
+    named = lambda at, name: F.broadcast(days.select(F.col("_day").alias(at), F.col("date").alias(name)))
+    return (
+        found.withColumn("place", place).join(sent, "ticker", "left").join(named("_from", "first_day"), "_from").join(named("_to", "last_day"), "_to")
+        .select(
+            "ticker", "first_day", "last_day", (F.col("_to") - F.col("_from") + 1).cast("long").alias("n_days"), "place",
+            F.when(F.col("_sent").isNull(), 0).otherwise(F.size(inside)).cast("long").alias("n_in_updates"),
+        )
+    )

@@ -18,6 +18,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import backtest
 from ..operators import classification as cls
 from ..operators import panel as pnl
 from ..operators import peers as prs
@@ -216,6 +217,15 @@ def market_cap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return pnl.market_cap_daily(saved_panel(spark, data_dir))
 
 
+def market_cap_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pnl.share_count_check(saved_panel(spark, data_dir), clean_prices(spark, data_dir))
+
+
+def factor_quintile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns of stocks sorted into quintiles by F-score and by each valuation ratio."""
+    return backtest.quintile_returns(saved_comparables(spark, data_dir))
+
+
 def enterprise_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return pnl.enterprise_value_daily(saved_panel(spark, data_dir))
 
