@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 600_000
 END_ID = 1
 # Other letters may end in a mark of their own, which the tokenizer joins to the punctuation.
 CLOSING = r"([a-z0-9])([!-&(-/:-@\[-`{-~]+)"
