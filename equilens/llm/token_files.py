@@ -34,6 +34,9 @@ SEGMENT = 32 * BLOCK
 MARK_EVERY = 256
 LOW = np.uint64(1 << 31)
 
+# Words that a worker remembers while it encodes a whole table.
+CACHED_WORDS = 1_000_000
+
 SCHEMA = (
     "part int, first_id long, doc_ids array<long>, lengths array<long>, symbols binary, frequencies binary,"
     " blocks array<struct<n:int, words:binary, states:binary, read:array<int>, crc32:long>>"
@@ -163,7 +166,7 @@ def write_token_table(documents: DataFrame, path: str, tokenizer: str | None = N
         for batch in pieces(batches):
             if part is None:
                 part, first = batch.column("part")[0].as_py(), 0
-            got, ends = tokens.encoder(vocabulary).encode(batch.column("text"))
+            got, ends = tokens.encoder(vocabulary, CACHED_WORDS).encode(batch.column("text"))
             doc_ids += batch.column("doc_id").to_pylist()
             lengths.append(np.diff(ends, prepend=0))
             ids.append(got)

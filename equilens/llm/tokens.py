@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 600_000
+# Words a worker remembers, about 200 bytes each; more of them save time.
+CACHED_WORDS = 250_000
 END_ID = 1
 # Other letters may end in a mark of their own, which the tokenizer joins to the punctuation.
 CLOSING = r"([a-z0-9])([!-&(-/:-@\[-`{-~]+)"
@@ -30,9 +31,10 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes texts with a tokenizers file; remembers words until the cache is full."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
+        self.most = most
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -89,7 +91,7 @@ class WordEncoder:
         first, last = lists.offsets[0].as_py(), lists.offsets[-1].as_py()
         words = lists.values.slice(first, last - first).dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > CACHED_WORDS:
+        if len(self.known) + len(distinct) > self.most:
             self._forget()
         if new := [w for w in distinct if w not in self.known]:
             self._learn(new)
@@ -110,6 +112,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
-    """This worker's encoder for a vocabulary file."""
-    return WordEncoder(path)
+def encoder(path: str, most: int = CACHED_WORDS) -> WordEncoder:
+    """This worker's encoder for a vocabulary file, which remembers at most ``most`` words."""
+    return WordEncoder(path, most)

@@ -1,6 +1,7 @@
 """The token table's round trip, packing and shards."""
 
 import random
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -20,8 +21,8 @@ def ids_of(texts):
     return [(i, t.encode(x or "", add_special_tokens=False).ids + [1]) for i, x in sorted(texts, key=lambda r: (r[0], r[1] or ""))]
 
 
-def test_token_table_round_trip(spark, documents, texts, nothing, tmp_path):
-    path = f"{work_dir(spark)}/{tmp_path.name}-tokens"
+def test_token_table_round_trip(spark, documents, texts, nothing):
+    path = f"{work_dir(spark)}/tokens-{uuid.uuid4().hex}"
     token_files.write_token_table(documents, path)
     got = sorted((r.start, r.doc_id, r.ids) for r in token_files.read_token_table(spark, path).collect())
     want, start = [], 0
