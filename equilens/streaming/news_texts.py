@@ -1,52 +1,32 @@
 """Keep the daily news texts current while search results stream in.
 
-Each micro-batch lands its articles in an epoch folder (rewritten whole if
-Spark re-runs the epoch after a restart). It then rebuilds the texts of
-every (ticker, day, search count) it touched from all articles landed so far,
-a hit counted once however often it arrived, and stores them as that
-epoch's version. A late article therefore updates its day's text, and the
-current texts are each key's newest version.
+Each micro-batch sorts its articles into the daily texts they belong to and
+stores these parts in an epoch folder, rewritten whole if Spark re-runs the
+epoch after a restart. A text is put together from its parts in all epochs, so
+a late article takes its place in its day's text, a hit that arrives again
+counts once, and no batch reads or copies what earlier ones stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from ..operators import news as nws
 from ..session import table_store, work_dir
-from ..sources import SCHEMAS, stream_landed
+from ..sources import stream_landed
 
-TEXT_SCHEMA = "ticker string, text_date date, total_articles bigint, n_articles bigint, text string, epoch bigint"
+PART_SCHEMA = (
+    "ticker string, text_date date, total_articles bigint, "
+    "articles array<struct<request_from: timestamp, position: int, hit_id: bigint, text: string>>"
+)
 
 
-def run_news_stream(spark: SparkSession, data_dir: str, state_dir: str, sep: str = " ", max_files_per_trigger: int = 1) -> None:
-    articles_dir = f"{state_dir}/articles"
-    texts_dir = f"{state_dir}/texts"
-    landed_schema = StructType([*SCHEMAS["news_articles"].fields, StructField("text_date", DateType())])
+def run_news_stream(spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> None:
+    """Run the stream until every landed file of search results has been applied."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        # Landed articles are partitioned by the day their text belongs to, so
-        # rebuilding a day reads only that day's files (dynamic partition
-        # pruning on the semi-join below), not the whole history.
-        day = F.substring("published_at", 1, 10).try_cast("date")
-        batch.dropDuplicates(["hit_id"]).withColumn("text_date", day).write.mode("overwrite").partitionBy(
-            "text_date"
-        ).parquet(f"{articles_dir}/epoch={epoch_id}")
-        touched = (
-            nws.flatten_articles(nws.clean_articles(batch))
-            .filter(F.col("published_date").isNotNull())
-            .select("ticker", F.col("published_date").alias("text_date"), "total_articles")
-            .distinct()
-        )
-        landed = spark.read.schema(landed_schema).parquet(articles_dir)
-        relevant = landed.join(touched.select("text_date").distinct(), "text_date", "left_semi")
-        flat = nws.flatten_articles(nws.clean_articles(relevant.select(*SCHEMAS["news_articles"].fieldNames())))
-        rebuilt = nws.daily_texts(flat, sep).join(touched, nws.TEXT_KEYS, "left_semi")
-        rebuilt.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{texts_dir}/epoch={epoch_id}"
-        )
+        parts = nws.text_parts(nws.flatten_articles(nws.clean_articles(batch)))
+        parts.write.mode("overwrite").parquet(f"{state_dir}/parts/epoch={epoch_id}")
 
     query = (
         stream_landed(spark, data_dir, "news_articles", max_files_per_trigger)
@@ -58,14 +38,9 @@ def run_news_stream(spark: SparkSession, data_dir: str, state_dir: str, sep: str
     query.awaitTermination()
 
 
-def current_texts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Each key's text from the newest epoch that rebuilt it."""
-    versions = spark.read.schema(TEXT_SCHEMA).parquet(f"{state_dir}/texts")
-    return (
-        versions.groupBy(*nws.TEXT_KEYS)
-        .agg(F.max(F.struct("epoch", "n_articles", "text")).alias("_v"))
-        .select(*nws.TEXT_KEYS, F.col("_v.n_articles").alias("n_articles"), F.col("_v.text").alias("text"))
-    )
+def current_texts(spark: SparkSession, state_dir: str, sep: str = " ") -> DataFrame:
+    """The daily texts of all articles applied so far."""
+    return nws.texts_of_parts(spark.read.schema(PART_SCHEMA).parquet(f"{state_dir}/parts"), sep)
 
 
 def news_stream_daily_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +48,6 @@ def news_stream_daily_text(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..plans.fundamentals import run_key
 
     key = run_key(data_dir)
-    state = f"{work_dir(spark)}/streams/news_texts_{key}"
+    state = f"{work_dir(spark)}/streams/news_text_parts_{key}"
     run_news_stream(spark, data_dir, state)
     return table_store(spark).replace(f"daily_texts_streamed_{key}", current_texts(spark, state))
