@@ -67,11 +67,17 @@ def feature_table(
 
 
 def lag_features(table: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """Every feature from the stock's previous row; the first row gets NULLs."""
-    hist = with_history(table, ["ticker"], "date", ["features"], 1)
-    empty = _map_of(features, lambda n: F.lit(None).cast("double"))
+    """Every feature from the stock's previous row; the first row gets NULLs.
+
+    Only the values are moved and sorted by stock: their names, the same in
+    every row, take up most of a map.
+    """
+    values = table.select("ticker", "date", TARGET, _values(features).alias("_values"))
+    hist = with_history(values, ["ticker"], "date", ["_values"], 1)
+    names = F.array(*[F.lit(n) for n in features])
+    unknown = F.array(*[F.lit(None).cast("double")] * len(features))
     return hist.select(
-        "ticker", "date", TARGET, F.coalesce(F.col("features__prev1"), empty).alias("features")
+        "ticker", "date", TARGET, F.map_from_arrays(names, F.coalesce("_values__prev1", unknown)).alias("features")
     )
 
 

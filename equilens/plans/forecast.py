@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from ..operators import features as fts
 from ..operators import forecast as fc
 from ..operators import next_day as nxt
-from ..operators.tones import daily_tone_features as tone_features_of
 from ..session import shared_dir, table_store
 from ..sources import read_landed
 from .fundamentals import FUNDAMENTAL_INPUTS, input_fingerprint, saved_comparables
-from .news import NEWS_INPUTS, saved_daily_tones
+from .news import NEWS_INPUTS, saved_tone_features
 
 START_DATE = "2018-03-13"
 END_DATE = "2020-03-23"
@@ -31,7 +30,7 @@ def _features(
     spark: SparkSession, data_dir: str, start_date: str, end_date: str, features: Sequence[str]
 ) -> DataFrame:
     comp = saved_comparables(spark, data_dir)
-    tones = tone_features_of(saved_daily_tones(spark, data_dir))
+    tones = saved_tone_features(spark, data_dir)
     return fts.feature_table(comp, tones, start_date, end_date, features)
 
 
@@ -104,7 +103,7 @@ def forecast_samples_build(spark: SparkSession, data_dir: str) -> DataFrame:
     store = table_store(spark)
     key = _key(spark, data_dir)
     comp = saved_comparables(spark, data_dir)
-    tones = tone_features_of(saved_daily_tones(spark, data_dir))
+    tones = saved_tone_features(spark, data_dir)
     table = fts.feature_table(comp, tones, START_DATE, END_DATE)
     # Model rows feed the fit, the loss report and the scaling: checkpoint once.
     shared_dir(spark)
@@ -172,8 +171,8 @@ def next_day_forecast(spark: SparkSession, data_dir: str, as_of: str = END_DATE)
     shared_dir(spark)
     known = F.to_date(F.lit(as_of))
     comp = saved_comparables(spark, data_dir).where(F.col("date") <= known)
-    tones = saved_daily_tones(spark, data_dir).where(F.col("text_date") <= known)
-    rows = nxt.known_values(comp, tone_features_of(tones))
+    tones = saved_tone_features(spark, data_dir).where(F.col("text_date") <= known)
+    rows = nxt.known_values(comp, tones)
     last_date = comp.agg(F.max("date")).first()[0]
     model = nxt.train(rows, last_date)
     store = table_store(spark)
