@@ -6,8 +6,10 @@ import uuid
 import pytest
 
 from equilens.operators import features as fts
+from equilens.operators import peers as prs
 from equilens.plans import fundamentals, news
 from equilens.session import NAMESPACE_CONF, table_store
+from equilens.sources import monthly
 
 
 @pytest.fixture(autouse=True)
@@ -35,6 +37,14 @@ def test_peer_values_are_attached_last(spark, data_root):
     assert keys == sorted(keys) and keys
 
 
+def test_months_are_dealt_out_before_peer_values_are_attached(spark, data_root, monkeypatch):
+    base, aggregates = fundamentals.saved_days(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(monthly, "TASK_ROWS", 100)
+    rows = prs.comparables(monthly.by_month(base), aggregates, keep=["month"])
+    assert steps(rows)[:3] == ["BroadcastHashJoin"] * 3
+    assert rows.rdd.getNumPartitions() == base.count() // 100 + 1
+
+
 def test_lagged_maps_are_made_after_sorting(spark):
     table = spark.createDataFrame([("A", 1, 2.0, {"k": 3.0}), ("A", 2, 4.0, {"k": 5.0})], "ticker string, date int, market_cap double, features map<string,double>")
     lagged = fts.lag_features(table, ["k"])
