@@ -7,6 +7,7 @@ import pytest
 
 from equilens.operators import features as fts
 from equilens.operators import peers as prs
+from equilens.operators.tones import lexicon_scores
 from equilens.plans import fundamentals, news
 from equilens.session import NAMESPACE_CONF, table_store
 from equilens.sources import monthly
@@ -53,6 +54,14 @@ def test_lagged_maps_are_made_after_sorting(spark):
     assert "lag(features" not in window
 
 
+def test_only_weights_leave_the_texts(spark):
+    texts = spark.createDataFrame([("A", 1, 1, "good good bad"), ("A", 1, 1, "Good other")], "ticker string, text_date int, total_articles int, text string")
+    lexicon = spark.createDataFrame([("good", "joy", 1.0), ("bad", "anger", 1.0)], "term string, tone_id string, weight double")
+    scores = lexicon_scores(texts, lexicon)
+    assert {r.tone_id: r.score for r in scores.collect()} == {"joy": 0.75, "anger": 0.25}
+    assert "SortMergeJoin" not in steps(scores)
+
+
 def test_tone_features_need_no_stored_texts(spark, data_root):
     assert news.daily_tone_features(spark, f"{data_root}/sf0.001").count() > 0
     store = table_store(spark, "checkpoints")
