@@ -4,6 +4,7 @@ import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from equilens.operators import features as fts
 from equilens.operators import peers as prs
@@ -66,3 +67,13 @@ def test_tone_features_need_no_stored_texts(spark, data_root):
     assert news.daily_tone_features(spark, f"{data_root}/sf0.001").count() > 0
     store = table_store(spark, "checkpoints")
     assert [name.rsplit("_", 1)[0] for name in store._list(store.root)] == ["tone_features"]
+
+
+def test_tone_features_move_no_words(spark, data_root, monkeypatch):
+    data = f"{data_root}/sf0.001"
+    expected = news.tns.daily_tone_features(news.daily_tone_table(spark, data))
+    clean, moved = news.nws.clean_articles, []
+    monkeypatch.setattr(news.nws, "clean_articles", lambda raw: moved.append(raw) or clean(raw))
+    found = news.saved_tone_features(spark, data)
+    assert {r[0] for r in moved[0].select(F.concat("title", "description")).distinct().collect()} <= {"", None}
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and not found.isEmpty()
