@@ -11,6 +11,7 @@ import itertools
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,22 +42,29 @@ def _map_of(names: Sequence[str], value) -> Column:
     return F.create_map(*[x for n in names for x in (F.lit(n), value(n))])
 
 
+def with_tones(days: DataFrame, tone_features: DataFrame) -> DataFrame:
+    """Stock-days with the tones of their news, NULL on days without news."""
+    tones = tone_features.select("ticker", F.col("text_date").alias("date"), *DEFAULT_TONES)
+    return days.join(tones, ["ticker", "date"], "left")
+
+
 def feature_table(
     comparables: DataFrame,
-    tone_features: DataFrame,
+    tone_features: DataFrame | None,
     start_date: str,
     end_date: str,
     features: Sequence[str] = FEATURE_NAMES,
 ) -> DataFrame:
     """Target market cap with the chosen features for each stock-day in the
-    range; days without news get zero tones; incomplete rows are dropped."""
+    range; days without news get zero tones; incomplete rows are dropped.
+
+    Without ``tone_features`` the comparables have their tones already, joined
+    while their rows were narrow.
+    """
     comp = comparables.filter(
         F.col("date").between(F.to_date(F.lit(start_date)), F.to_date(F.lit(end_date)))
     )
-    tones = tone_features.select(
-        "ticker", F.col("text_date").alias("date"), *[F.col(t) for t in DEFAULT_TONES]
-    )
-    joined = comp.join(tones, ["ticker", "date"], "left")
+    joined = comp if tone_features is None else with_tones(comp, tone_features)
     values = {n: feature_value(n) for n in features}
     complete = F.col(TARGET).isNotNull()
     for v in values.values():
@@ -72,8 +80,7 @@ def lag_features(table: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> D
     Only the values are moved and sorted by stock: their names, the same in
     every row, take up most of a map.
     """
-    values = table.select("ticker", "date", TARGET, _values(features).alias("_values"))
-    hist = with_history(values, ["ticker"], "date", ["_values"], 1)
+    hist = with_history(values_only(table, features), ["ticker"], "date", ["_values"], 1)
     names = F.array(*[F.lit(n) for n in features])
     unknown = F.array(*[F.lit(None).cast("double")] * len(features))
     return hist.select(
@@ -102,6 +109,17 @@ def _values(features: Sequence[str]) -> Column:
     return F.when(F.map_keys("features") == names, F.map_values("features")).otherwise(searched)
 
 
+def values_only(rows: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """The rows with ``_values`` in place of ``features``, to be moved, sorted or kept: the names take up most of a map."""
+    return rows.select("ticker", "date", TARGET, _values(features).alias("_values"))
+
+
+def with_names(rows: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """What ``values_only`` was made from."""
+    names = F.array(*[F.lit(n) for n in features])
+    return rows.select("ticker", "date", TARGET, F.map_from_arrays(names, "_values").alias("features"))
+
+
 def _per_column(rows: DataFrame, features: Sequence[str], measures: dict[str, Callable[[Column], Column]]) -> DataFrame:
     """``measures`` of the target and each feature per stock, one row per column.
 
@@ -143,8 +161,8 @@ def minmax_scale(model_rows: DataFrame, fit: DataFrame, features: Sequence[str]
     # The target is at place 0, before the features.
     per_stock = ranges.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("_at", "min_value", "max_value"))).alias("_fit"))
     fitted = F.col("_fit")
-    values = F.transform(_values(features), lambda v, i: _scaled(v, fitted[i + 1]["min_value"], fitted[i + 1]["max_value"]))
-    return model_rows.join(per_stock, "ticker", "inner").select(
+    values = F.transform("_values", lambda v, i: _scaled(v, fitted[i + 1]["min_value"], fitted[i + 1]["max_value"]))
+    return values_only(model_rows, features).join(per_stock, "ticker", "inner").select(
         "ticker",
         "date",
         _scaled(F.col(TARGET), fitted[0]["min_value"], fitted[0]["max_value"]).alias(TARGET),
@@ -203,17 +221,45 @@ def rows_lost(comparables_in_range: DataFrame, table: DataFrame, model_rows: Dat
     )
 
 
+DESCRIPTION = "ticker string, column_name string, count long, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
+
+
 def describe(table: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max per stock and column."""
-    shares = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    measures = {
-        "count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min,
-        "_q": lambda v: F.percentile(v, shares), "max": F.max,
-    }
-    return _per_column(table, features, measures).select(
-        "ticker", "column_name", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
-    )
+    """Count, mean, sample deviation, min, exact quartiles and max per stock and column.
+
+    Exact quartiles need all of a stock's values at once. These are bounded by
+    its trading days, so each stock's rows are described together as they are,
+    and no table of counted values is kept for each column.
+    """
+    names = [TARGET, *features]
+    columns_out = [c.split()[0] for c in DESCRIPTION.split(", ")]
+
+    def summary(values: np.ndarray) -> tuple:
+        """Count, mean, sample deviation, min, quartiles between neighbours in order, and max."""
+        n = len(values)
+        if not n:
+            return (0, *[None] * 7)
+        ordered = np.sort(values)
+        place = np.array([0.25, 0.5, 0.75]) * (n - 1)
+        low, high = np.floor(place).astype(int), np.ceil(place).astype(int)
+        below, above = ordered[low], ordered[high]
+        with np.errstate(invalid="ignore"):
+            quartiles = np.where(below == above, below, np.where(low == high, below, (high - place) * below + (place - low) * above))
+            # Taken from the first value, so that equal values deviate by exactly 0.
+            std = float((values - values[0]).std(ddof=1)) if n > 1 else None
+            return (n, float(values.mean()), std, float(ordered[0]), *quartiles.tolist(), float(ordered[-1]))
+
+    def per_stock(rows: pa.Table) -> pa.Table:
+        flat = pa.concat_arrays([c.flatten() for c in rows.column("values").chunks])
+        values = flat.to_numpy(zero_copy_only=False).reshape(-1, len(names))
+        known = flat.is_valid().to_numpy(zero_copy_only=False).reshape(values.shape)
+        found = [summary(values[known[:, i], i]) for i in range(len(names))]
+        columns = [[rows.column("ticker")[0].as_py()] * len(names), names, *map(list, zip(*found, strict=True))]
+        kinds = [pa.string(), pa.string(), pa.int64(), *[pa.float64()] * 7]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=columns_out)
+
+    rows = table.select("ticker", F.concat(F.array(TARGET), _values(features)).alias("values"))
+    return rows.groupBy("ticker").applyInArrow(per_stock, DESCRIPTION)
 
 
 def correlations(scaled: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:

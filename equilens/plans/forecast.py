@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from ..operators import features as fts
 from ..operators import forecast as fc
 from ..operators import next_day as nxt
+from ..operators import peers as prs
+from ..operators.series import tasks_for
+from ..operators.tones import DEFAULT_TONES
 from ..session import shared_dir, table_store
 from ..sources import read_landed
-from .fundamentals import FUNDAMENTAL_INPUTS, input_fingerprint, saved_comparables
+from .fundamentals import FUNDAMENTAL_INPUTS, input_fingerprint, saved_comparables, saved_days
 from .news import NEWS_INPUTS, saved_tone_features
 
 START_DATE = "2018-03-13"
@@ -26,12 +29,24 @@ def _key(spark: SparkSession, data_dir: str) -> str:
     return input_fingerprint(spark, data_dir, [*FUNDAMENTAL_INPUTS, *NEWS_INPUTS])
 
 
+def _comparables_with_tones(spark: SparkSession, data_dir: str, start_date: str | None, end_date: str) -> DataFrame:
+    """The comparables of some days with the tones of their news, each stock's rows in one task.
+
+    All moving is done while rows are narrow: peer values, most of a row, are attached last.
+    """
+    wanted = F.col("date") <= F.to_date(F.lit(end_date))
+    if start_date is not None:
+        wanted = wanted & (F.col("date") >= F.to_date(F.lit(start_date)))
+    base, aggregates = (t.where(wanted) for t in saved_days(spark, data_dir))
+    days = fts.with_tones(base, saved_tone_features(spark, data_dir)).repartition(tasks_for(base), "ticker")
+    return prs.comparables(days, aggregates, keep=DEFAULT_TONES)
+
+
 def _features(
     spark: SparkSession, data_dir: str, start_date: str, end_date: str, features: Sequence[str]
 ) -> DataFrame:
-    comp = saved_comparables(spark, data_dir)
-    tones = saved_tone_features(spark, data_dir)
-    return fts.feature_table(comp, tones, start_date, end_date, features)
+    comp = _comparables_with_tones(spark, data_dir, start_date, end_date)
+    return fts.feature_table(comp, None, start_date, end_date, features)
 
 
 def feature_table(

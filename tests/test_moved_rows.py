@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from equilens.operators import features as fts
 from equilens.operators import peers as prs
 from equilens.operators.tones import lexicon_scores
-from equilens.plans import fundamentals, news
+from equilens.plans import forecast, fundamentals, news
 from equilens.session import NAMESPACE_CONF, table_store
 from equilens.sources import monthly
 
@@ -77,3 +77,25 @@ def test_tone_features_move_no_words(spark, data_root, monkeypatch):
     found = news.saved_tone_features(spark, data)
     assert {r[0] for r in moved[0].select(F.concat("title", "description")).distinct().collect()} <= {"", None}
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and not found.isEmpty()
+
+
+def test_stocks_are_dealt_out_before_features_are_made(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    expected = fts.feature_table(fundamentals.saved_comparables(spark, data), news.saved_tone_features(spark, data), forecast.START_DATE, forecast.END_DATE)
+    table = forecast.feature_table(spark, data)
+    assert steps(table)[:4] == ["BroadcastHashJoin"] * 3 + ["Exchange"]
+    plain = [t.select("ticker", "date", "market_cap", F.map_entries("features")) for t in (table, expected)]
+    assert plain[0].exceptAll(plain[1]).isEmpty() and plain[1].exceptAll(plain[0]).isEmpty()
+    lagged = steps(fts.lag_features(table))
+    assert lagged[:5] == ["Sort"] + ["BroadcastHashJoin"] * 3 + ["Exchange"]
+
+
+def test_stocks_are_described_without_counting_values(spark):
+    # Made-up values; one is missing.
+    rows = [("A", i, 0.1, {"k": v}) for i, v in enumerate([4.0, None, 1.0, 2.0])]
+    table = spark.createDataFrame(rows, "ticker string, date int, market_cap double, features map<string,double>")
+    found = fts.describe(table, ["k"])
+    assert "percentile" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {r.column_name: tuple(r[2:]) for r in found.collect()}
+    assert got["k"][0] == 3 and got["k"][3:] == (1.0, 1.5, 2.0, 3.0, 4.0)
+    assert got["market_cap"] == (4, 0.1, 0.0, 0.1, 0.1, 0.1, 0.1, 0.1)
