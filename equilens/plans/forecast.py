@@ -118,11 +118,10 @@ def forecast_samples_build(spark: SparkSession, data_dir: str) -> DataFrame:
     store = table_store(spark)
     key = _key(spark, data_dir)
     comp = saved_comparables(spark, data_dir)
-    tones = saved_tone_features(spark, data_dir)
-    table = fts.feature_table(comp, tones, START_DATE, END_DATE)
+    table = feature_table(spark, data_dir)
     # Model rows feed the fit, the loss report and the scaling: checkpoint once.
     shared_dir(spark)
-    rows = fts.drop_nonfinite(fts.lag_features(table)).checkpoint()
+    rows = fts.with_names(fts.values_only(fts.drop_nonfinite(fts.lag_features(table))).checkpoint())
     fit = store.replace(f"minmax_fit_{key}", fts.minmax_fit(rows, "all"))
     in_range = comp.filter(F.col("date").between(F.to_date(F.lit(START_DATE)), F.to_date(F.lit(END_DATE))))
     store.replace(f"rows_lost_{key}", fts.rows_lost(in_range, table, rows))
