@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from .features import FEATURE_NAMES, TARGET, feature_value, finite
 from .ridge import cross_products, linear, ridge_path
-from .tones import DEFAULT_TONES
 
 PENALTIES = np.geomspace(1e3, 1e-3, 200).tolist()
 YEARS = 2
@@ -38,12 +37,13 @@ class NextDayModel:
         return spark.createDataFrame([*rows, ("least_change", None, self.changes[0]), ("greatest_change", None, self.changes[1])], "name string, mean double, weight double")
 
 
-def known_values(comparables: DataFrame, tone_features: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """ticker, date, market_cap and ``values``: every feature on a log scale, NULL where it is undefined."""
-    tones = tone_features.select("ticker", F.col("text_date").alias("date"), *DEFAULT_TONES)
-    joined = comparables.join(tones, ["ticker", "date"], "left")
+def known_values(comparables: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """ticker, date, market_cap and ``values``: every feature on a log scale, NULL where it is undefined.
+
+    The comparables have the tones of their days' news.
+    """
     values = [F.when(finite(v), F.asinh(v)) for v in map(feature_value, features)]
-    return joined.select("ticker", "date", TARGET, F.array(*values).alias("values"))
+    return comparables.select("ticker", "date", TARGET, F.array(*values).alias("values"))
 
 
 def _filled(means: list[float]) -> Column:

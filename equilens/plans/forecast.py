@@ -183,11 +183,9 @@ def next_day_forecast(spark: SparkSession, data_dir: str, as_of: str = END_DATE)
     The fitted model and the forecasts are stored.
     """
     shared_dir(spark)
-    known = F.to_date(F.lit(as_of))
-    comp = saved_comparables(spark, data_dir).where(F.col("date") <= known)
-    tones = saved_tone_features(spark, data_dir).where(F.col("text_date") <= known)
-    rows = nxt.known_values(comp, tones)
-    last_date = comp.agg(F.max("date")).first()[0]
+    rows = nxt.known_values(_comparables_with_tones(spark, data_dir, None, as_of))
+    base, _ = saved_days(spark, data_dir)
+    last_date = base.where(F.col("date") <= F.to_date(F.lit(as_of))).agg(F.max("date")).first()[0]
     model = nxt.train(rows, last_date)
     store = table_store(spark)
     key = f"{_key(spark, data_dir)}_{as_of}"
