@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equilens.operators import features as fts
+from equilens.operators import news as nws
 from equilens.operators import peers as prs
 from equilens.operators.tones import lexicon_scores
 from equilens.plans import forecast, fundamentals, news
@@ -99,3 +100,12 @@ def test_stocks_are_described_without_counting_values(spark):
     got = {r.column_name: tuple(r[2:]) for r in found.collect()}
     assert got["k"][0] == 3 and got["k"][3:] == (1.0, 1.5, 2.0, 3.0, 4.0)
     assert got["market_cap"] == (4, 0.1, 0.0, 0.1, 0.1, 0.1, 0.1, 0.1)
+
+
+def test_words_are_moved_once(spark, data_root):
+    raw = news.read_landed(spark, f"{data_root}/sf0.001", "news_articles")
+    raw = raw.unionByName(raw.limit(50))
+    texts = nws.texts_of_hits(raw)
+    assert steps(texts).count("Exchange") == 1 + steps(raw).count("Exchange")
+    expected = nws.daily_texts(nws.flatten_articles(nws.clean_articles(raw)))
+    assert sorted(map(tuple, texts.collect())) == sorted(map(tuple, expected.collect())) != []
