@@ -8,6 +8,7 @@ on an array of the features, by position.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -247,7 +248,7 @@ def describe(table: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataF
             quartiles = np.where(below == above, below, np.where(low == high, below, (high - place) * below + (place - low) * above))
             # Taken from the first value, so that equal values deviate by exactly 0.
             std = float((values - values[0]).std(ddof=1)) if n > 1 else None
-            return (n, float(values.mean()), std, float(ordered[0]), *quartiles.tolist(), float(ordered[-1]))
+            return (n, math.fsum(values) / n, std, float(ordered[0]), *quartiles.tolist(), float(ordered[-1]))
 
     def per_stock(rows: pa.Table) -> pa.Table:
         flat = pa.concat_arrays([c.flatten() for c in rows.column("values").chunks])
