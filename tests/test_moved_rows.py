@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from equilens.operators import features as fts
 from equilens.operators import news as nws
 from equilens.operators import peers as prs
+from equilens.operators import series
 from equilens.operators.tones import lexicon_scores
 from equilens.plans import forecast, fundamentals, news
 from equilens.session import NAMESPACE_CONF, table_store
@@ -109,3 +110,10 @@ def test_words_are_moved_once(spark, data_root):
     assert steps(texts).count("Exchange") == 1 + steps(raw).count("Exchange")
     expected = nws.daily_texts(nws.flatten_articles(nws.clean_articles(raw)))
     assert sorted(map(tuple, texts.collect())) == sorted(map(tuple, expected.collect())) != []
+
+
+def test_stock_days_are_dealt_out_by_their_number(spark, data_root, monkeypatch):
+    panel = fundamentals.saved_panel(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(series, "TASK_ROWS", 50)
+    plan = fundamentals.comparables_table(spark, "", panel=panel)._jdf.queryExecution().executedPlan().toString()
+    assert {int(n) for n in re.findall(r"rangepartitioning\(ticker.*?, (\d+)\)", plan)} == {panel.count() // 50 + 1}
