@@ -10,6 +10,7 @@ from equilens.operators import features as fts
 from equilens.operators import news as nws
 from equilens.operators import peers as prs
 from equilens.operators import series
+from equilens.operators.classification import matched_only
 from equilens.operators.tones import lexicon_scores
 from equilens.plans import forecast, fundamentals, news
 from equilens.session import NAMESPACE_CONF, table_store
@@ -117,3 +118,13 @@ def test_stock_days_are_dealt_out_by_their_number(spark, data_root, monkeypatch)
     monkeypatch.setattr(series, "TASK_ROWS", 50)
     plan = fundamentals.comparables_table(spark, "", panel=panel)._jdf.queryExecution().executedPlan().toString()
     assert {int(n) for n in re.findall(r"rangepartitioning\(ticker.*?, (\d+)\)", plan)} == {panel.count() // 50 + 1}
+
+
+def test_prices_stay_in_place_when_tickers_are_matched(spark):
+    prices = spark.createDataFrame([("A", 1), ("A", 2), ("B", 1), (None, 1)], "ticker string, date int")
+    filings = spark.createDataFrame([("A", 3), ("A", 3), ("C", 3), (None, 3)], "ticker string, publish_date int")
+    kept_prices, kept_filings = matched_only(prices, filings)
+    assert steps(kept_prices)[0] == steps(kept_filings)[0] == "BroadcastHashJoin"
+    assert "SortMergeJoin" not in steps(kept_prices) + steps(kept_filings)
+    assert sorted(map(tuple, kept_prices.collect())) == [("A", 1), ("A", 2)]
+    assert sorted(map(tuple, kept_filings.collect())) == [("A", 3), ("A", 3)]

@@ -1,4 +1,5 @@
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -59,3 +60,14 @@ def test_competing_writers_lose_nothing(spark, monkeypatch):
     with pytest.raises(TableExistsError):
         store.create("new", one(4))
     assert [r.x for r in store.read("new").collect()] == [2]
+
+
+def test_values_repeated_between_stocks_are_stored_once(spark):
+    root = tempfile.mkdtemp(prefix="equilens-test-")
+    days, stocks, values = 2500, 4, 64
+    rows = spark.range(days * stocks, numPartitions=1).selectExpr(
+        f"id div {days} AS stock", f"id % {days} AS day", f"transform(sequence(1, {values}), k -> xxhash64(id % {days}, k) / 7.0D) AS peers"
+    )
+    stored = TableStore(spark, root).replace("t", rows)
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == days * stocks
+    assert sum(f.stat().st_size for f in Path(root).rglob("*.parquet")) < days * stocks * values * 8 / 2
